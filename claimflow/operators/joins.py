@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _DEFAULT_LIMIT = 10 * 1024 * 1024
 
@@ -18,9 +19,22 @@ def _broadcast_limit(df: DataFrame) -> int:
     return int(raw)
 
 
+def _field_bytes(dt: T.DataType) -> int:
+    """Default size of a value, as Spark's size estimates use (strings 20 bytes)."""
+    if isinstance(dt, (T.StringType, T.BinaryType)):
+        return 20
+    if isinstance(dt, T.DecimalType):
+        return 8 if dt.precision <= 18 else 16
+    if isinstance(dt, (T.ArrayType, T.MapType)):
+        return 100
+    if isinstance(dt, T.StructType):
+        return sum(_field_bytes(f.dataType) for f in dt.fields)
+    return 8
+
+
 def estimated_bytes(df: DataFrame, rows: int) -> int:
-    """Rows times Spark's default size of one row of `df`'s schema."""
-    width = sum(max(f.dataType.defaultSize(), 8) for f in df.schema.fields) + 16
+    """Rows times the default size of one row of `df`'s schema."""
+    width = sum(_field_bytes(f.dataType) for f in df.schema.fields) + 16
     return rows * width
 
 
