@@ -35,13 +35,15 @@ def period_of(metric_name: Column) -> Column:
     return F.when(metric_name.isin(*DAILY_METRICS), F.lit(DAILY_SECONDS)).otherwise(F.lit(DEFAULT_SECONDS))
 
 
-SERIES_AGGS = [
-    F.count(F.lit(1)).alias("samples"),
-    F.sum("value").alias("sum_value"),
-    F.avg("value").alias("avg_value"),
-    F.max("value").alias("max_value"),
-    F.min("value").alias("min_value"),
-]
+def series_aggs() -> list[Column]:
+    """Count, sum, average, maximum and minimum of `value`."""
+    return [
+        F.count(F.lit(1)).alias("samples"),
+        F.sum("value").alias("sum_value"),
+        F.avg("value").alias("avg_value"),
+        F.max("value").alias("max_value"),
+        F.min("value").alias("min_value"),
+    ]
 
 
 def metric_series(points: DataFrame) -> DataFrame:
@@ -49,7 +51,7 @@ def metric_series(points: DataFrame) -> DataFrame:
     p = distinct_points(points).withColumn("period_seconds", period_of(F.col("metric_name")))
     return (
         p.groupBy("metric_name", "dimension", epoch_bin(F.col("ts"), F.col("period_seconds")).alias("period_start"), "period_seconds")
-        .agg(*SERIES_AGGS)
+        .agg(*series_aggs())
         .select("metric_name", "dimension", "period_start", "period_seconds", "samples", "sum_value", "avg_value", "max_value", "min_value")
     )
 
@@ -117,6 +119,25 @@ def rule_values(points: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
+def rule_values_from_series(series: DataFrame, rules: DataFrame) -> DataFrame:
+    """Per rule and period from stored period statistics: windows are rolled
+    up to the rule's period (sums of sums and counts, maxima of maxima), so
+    the average stays exact."""
+    s = series.join(F.broadcast(rules.withColumnRenamed("period_seconds", "period_seconds_r")), ["metric_name", "dimension"])
+    grouped = s.groupBy("rule", epoch_bin(F.col("period_start"), F.col("period_seconds_r")).alias("period_start")).agg(
+        F.first("statistic").alias("_stat"),
+        F.sum("sum_value").alias("_sum"),
+        F.sum("samples").alias("_n"),
+        F.max("max_value").alias("_max"),
+    )
+    stat = F.col("_stat")
+    return grouped.select(
+        "rule",
+        "period_start",
+        F.when(stat == "sum", F.col("_sum")).when(stat == "avg", F.col("_sum") / F.col("_n")).when(stat == "max", F.col("_max")).alias("value"),
+    )
+
+
 def period_grid(rules: DataFrame, start: _dt.datetime = SPAN_START, end: _dt.datetime = SPAN_END) -> DataFrame:
     """Every period of every rule from `start` up to (not including) `end`."""
     start_us = int(start.timestamp()) * 1_000_000

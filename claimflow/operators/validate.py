@@ -233,20 +233,22 @@ def recommendations(rules: ClaimRules = CLAIM_RULES) -> Column:
     )
 
 
-VERDICT_COLUMNS = [
-    "source_file",
-    F.col("object_size").alias("file_size"),
-    F.col("total_records").alias("rows"),
-    F.col("field_count").alias("columns"),
-    "schema_valid",
-    "quality_valid",
-    "rules_valid",
-    "overall_status",
-    "valid_records",
-    "error_records",
-    "error_rate",
-    "warning_records",
-]
+def verdict_columns() -> list:
+    """Columns of a file verdict, from a `file_results` row."""
+    return [
+        "source_file",
+        F.col("object_size").alias("file_size"),
+        F.col("total_records").alias("rows"),
+        F.col("field_count").alias("columns"),
+        "schema_valid",
+        "quality_valid",
+        "rules_valid",
+        "overall_status",
+        "valid_records",
+        "error_records",
+        "error_rate",
+        "warning_records",
+    ]
 
 
 def file_path(bucket: Column, key: Column) -> Column:

@@ -76,7 +76,7 @@ def file_business_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def file_verdicts(spark: SparkSession, tables_dir: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
-    return _results(spark, tables_dir, as_of).select(*validate.VERDICT_COLUMNS)
+    return _results(spark, tables_dir, as_of).select(*validate.verdict_columns())
 
 
 def file_recommendations(spark: SparkSession, tables_dir: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -131,12 +131,12 @@ SELECT object_key AS source_file,
   ['claim_id', 'patient_id', 'provider_id', 'service_date', 'diagnosis_code', 'procedure_code', 'amount', 'status'] AS required_fields,
   header AS actual_fields,
   list_filter(['claim_id', 'patient_id', 'provider_id', 'service_date', 'diagnosis_code', 'procedure_code', 'amount', 'status'],
-              x -> NOT list_contains(header, x)) AS missing_fields,
-  list_filter(header, x -> NOT list_contains(['claim_id', 'patient_id', 'provider_id', 'service_date', 'diagnosis_code',
+              lambda x: NOT list_contains(header, x)) AS missing_fields,
+  list_filter(header, lambda x: NOT list_contains(['claim_id', 'patient_id', 'provider_id', 'service_date', 'diagnosis_code',
               'procedure_code', 'amount', 'status'], x)) AS extra_fields,
   CAST(len(header) AS INTEGER) AS field_count,
   len(list_filter(['claim_id', 'patient_id', 'provider_id', 'service_date', 'diagnosis_code', 'procedure_code', 'amount', 'status'],
-              x -> NOT list_contains(header, x))) = 0 AS is_valid
+              lambda x: NOT list_contains(header, x))) = 0 AS is_valid
 FROM claim_files WHERE header IS NOT NULL
 """
 
@@ -174,7 +174,7 @@ HIGH_AMOUNT_PROCEDURES_SQL = (
     + r"""
 SELECT f.object_key AS source_file,
   count(l.line_no) FILTER (WHERE regexp_full_match(trim(l.amount), '[+-]?[0-9]+(\.[0-9]+)?')
-                            AND CAST(trim(l.amount) AS DECIMAL(38, 10)) > 50000) AS high_amount_rows
+                            AND TRY_CAST(trim(l.amount) AS DECIMAL(38, 10)) > 50000) AS high_amount_rows
 FROM claim_files f LEFT JOIN l ON l.source_file = f.object_key
 WHERE f.header IS NOT NULL AND list_contains(f.header, 'procedure_code') AND list_contains(f.header, 'amount')
 GROUP BY f.object_key
@@ -188,23 +188,26 @@ WITH p AS (
   FROM validation_requests
 ), m AS (
   SELECT *, CASE WHEN json_array_length(recs) > 0 THEN json_extract_string(recs, '$[0].Sns.Message') END AS msg FROM p
+), v AS (
+  SELECT *, coalesce(json_valid(msg) AND json_type(CASE WHEN json_valid(msg) THEN msg END) = 'OBJECT', false) AS msg_ok FROM m
 ), r AS (
   SELECT *,
-    msg IS NOT NULL AND json_valid(msg) AND json_type(msg) = 'OBJECT'
-      AND starts_with(json_extract_string(msg, '$.input_file'), 's3://') AS from_msg,
-    msg IS NOT NULL AND NOT (json_valid(msg) AND json_type(msg) = 'OBJECT') AS msg_fails,
-    json_valid(body) AND json_extract_string(body, '$.bucket') IS NOT NULL
-      AND json_extract_string(body, '$.key') IS NOT NULL AS direct
-  FROM m
+    CASE WHEN msg_ok THEN json_extract_string(CASE WHEN msg_ok THEN msg END, '$.input_file') END AS input_file,
+    msg IS NOT NULL AND NOT msg_ok AS msg_fails,
+    coalesce(json_valid(body) AND json_extract_string(CASE WHEN json_valid(body) THEN body END, '$.bucket') IS NOT NULL
+      AND json_extract_string(CASE WHEN json_valid(body) THEN body END, '$.key') IS NOT NULL, false) AS direct
+  FROM v
 ), s AS (
-  SELECT *, CASE WHEN from_msg THEN 'message' WHEN NOT msg_fails AND direct THEN 'direct' END AS source,
-    substr(json_extract_string(msg, '$.input_file'), 6) AS rest
+  SELECT *, CASE WHEN coalesce(starts_with(input_file, 's3://'), false) THEN 'message'
+                 WHEN NOT msg_fails AND direct THEN 'direct' END AS source,
+    substr(input_file, 6) AS rest
   FROM r
 )
 SELECT request_id, received_at,
-  CASE source WHEN 'message' THEN split_part(rest, '/', 1) WHEN 'direct' THEN json_extract_string(body, '$.bucket') END AS bucket,
-  CASE source WHEN 'message' THEN substr(rest, strpos(rest, '/') + 1) WHEN 'direct' THEN json_extract_string(body, '$.key') END
-    AS object_key,
+  CASE source WHEN 'message' THEN split_part(rest, '/', 1)
+              WHEN 'direct' THEN json_extract_string(CASE WHEN json_valid(body) THEN body END, '$.bucket') END AS bucket,
+  CASE source WHEN 'message' THEN substr(rest, strpos(rest, '/') + 1)
+              WHEN 'direct' THEN json_extract_string(CASE WHEN json_valid(body) THEN body END, '$.key') END AS object_key,
   source, source IS NOT NULL AS resolved
 FROM s
 """
