@@ -28,10 +28,14 @@ CLEANED_COLUMNS = [
 def distinct_lines(rows: DataFrame) -> DataFrame:
     """One row per (source_file, line_no): a line delivered twice is one line.
 
-    Deliveries of a line are exact copies, so any copy may be kept. The
-    shuffle hashes both key columns, so one very large file spreads evenly.
+    Deliveries of a line are exact copies (rows equal in source_file and
+    line_no are equal in every column), so de-duplicating whole rows gives
+    one row per line. That runs as a hash aggregation keyed on the row (a
+    key-only dedupe would need a sort-based aggregate to carry the other
+    columns), hashes every column so one very large file spreads evenly,
+    and yields identical subtrees that Spark reuses across branches.
     """
-    return rows.dropDuplicates(LINE_KEY)
+    return rows.distinct()
 
 
 def typed_lines(rows: DataFrame) -> DataFrame:
@@ -52,11 +56,11 @@ def clean_claims(rows: DataFrame, rules: ClaimRules = CLAIM_RULES) -> DataFrame:
     """Typed, standardized claims: lines without an id, patient, provider, a
     valid yyyy-MM-dd date or an amount strictly inside the range are dropped.
 
-    Filters run before the de-duplication shuffle (copies of a line pass or
-    fail together), so only surviving lines cross the network.
+    Lines are de-duplicated first, so parsing runs after the shuffle, spread
+    over all tasks even when the input is a few large files.
     """
     amount = parse_cents(blank_to_null("amount"))
-    parsed = rows.select(
+    parsed = distinct_lines(rows).select(
         "source_file",
         "line_no",
         *[blank_to_null(c).alias(c) for c in ("claim_id", "patient_id", "provider_id", "diagnosis_code", "procedure_code", "status")],
@@ -75,4 +79,4 @@ def clean_claims(rows: DataFrame, rules: ClaimRules = CLAIM_RULES) -> DataFrame:
     standardized = kept.withColumns({c: clean_code(c) for c in CODE_COLUMNS}).withColumn(
         "amount", F.col("amount").cast(AMOUNT)
     )
-    return distinct_lines(standardized).select(*CLEANED_COLUMNS)
+    return standardized.select(*CLEANED_COLUMNS)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,8 +48,10 @@ def claims_etl(
     spark: SparkSession, tables_dir: str, run_id: str = DEFAULT_RUN_ID, run_ts: _dt.datetime = DEFAULT_RUN_TS
 ) -> DataFrame:
     """The enriched claims detail the batch job writes (see plans.jobs for the
-    job with its sinks)."""
-    claims = cleaned(spark, tables_dir)
+    job with its sinks). Cleaned claims are persisted (memory, spilling to
+    disk): the provider and patient totals are measured before they are
+    joined, and both read the same cleaned lines."""
+    claims = cleaned(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
     return enrich_claims(claims, run_id, run_ts)
 
 
@@ -97,6 +100,10 @@ def hot_provider_daily_load(spark: SparkSession, tables_dir: str, provider: str
     return analytics.hot_provider_daily_load(cleaned(spark, tables_dir), provider)
 
 
+def claim_status_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.status_mix(categorized(spark, tables_dir))
+
+
 def approx_monthly_unique_patients(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rollups.approx_monthly_unique_patients(categorized(spark, tables_dir))
 

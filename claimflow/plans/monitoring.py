@@ -50,6 +50,10 @@ def processing_time_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lg.processing_time_stats(_logs(spark, tables_dir), 300)
 
 
+def log_arrival_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lg.arrival_delay(_logs(spark, tables_dir))
+
+
 def log_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lg.log_metrics(_logs(spark, tables_dir))
 
