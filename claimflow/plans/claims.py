@@ -251,3 +251,54 @@ FROM p JOIN m USING (service_year, service_month)
 QUALIFY rank <= 10
 """
 )
+
+RESUBMITTED_CLAIMS_SQL = (
+    "WITH d AS ("
+    + DEDUPE_CLAIMS_SQL
+    + "), c AS ("
+    + CLEANED_CLAIMS_SQL
+    + """)
+SELECT claim_id, count(*) AS lines, count(DISTINCT c.source_file) AS files, min(c.service_date) AS first_service_date,
+  max(c.service_date) AS last_service_date, count(DISTINCT c.amount) AS distinct_amounts,
+  count(DISTINCT c.status) AS distinct_statuses, count(DISTINCT c.patient_id) AS patients,
+  any_value(d.status) AS kept_status
+FROM c JOIN d USING (claim_id)
+GROUP BY claim_id HAVING count(*) >= 2
+"""
+)
+
+PROVIDER_RISK_MIX_SQL = (
+    "WITH t AS ("
+    + PATIENT_RISK_TIERS_SQL
+    + "), c AS ("
+    + CLEANED_CLAIMS_SQL
+    + """), p AS (SELECT provider_id, patient_id, count(*) AS n FROM c GROUP BY ALL)
+SELECT provider_id, sum(n) AS claims, count(*) AS patients,
+  count(*) FILTER (WHERE risk_score = 'High') AS high_risk_patients,
+  count(*) FILTER (WHERE risk_score = 'Medium') AS medium_risk_patients,
+  count(*) FILTER (WHERE risk_score = 'Low') AS low_risk_patients
+FROM p JOIN t USING (patient_id) GROUP BY provider_id
+"""
+)
+
+DIAGNOSIS_MONTHLY_TREND_SQL = (
+    "WITH m AS ("
+    + MONTHLY_CLAIMS_SUMMARY_SQL
+    + """)
+SELECT m.service_year, m.service_month, m.diagnosis_category, m.claim_count, m.total_amount,
+  p.claim_count AS prev_claim_count, p.total_amount AS prev_total_amount,
+  CASE WHEN p.claim_count <> 0 THEN 100.0 * (m.claim_count - p.claim_count) / p.claim_count END AS claim_change_pct,
+  CASE WHEN p.total_amount <> 0 THEN 100.0 * (CAST(m.total_amount AS DOUBLE) - CAST(p.total_amount AS DOUBLE))
+       / CAST(p.total_amount AS DOUBLE) END AS amount_change_pct
+FROM m LEFT JOIN m AS p ON p.diagnosis_category = m.diagnosis_category
+  AND p.service_year * 12 + p.service_month = m.service_year * 12 + m.service_month - 1
+"""
+)
+
+CLAIM_STATUS_MIX_SQL = (
+    _CATEGORIZED_SQL
+    + """, s AS (SELECT service_year, service_month, status, count(*) AS claims, CAST(sum(amount) AS DECIMAL(20, 2)) AS total_amount
+      FROM cat GROUP BY ALL)
+SELECT s.*, CAST(claims AS DOUBLE) / sum(claims) OVER (PARTITION BY service_year, service_month) AS share_of_month FROM s
+"""
+)

@@ -210,3 +210,71 @@ SELECT job_id, input_file, attempts, failed_attempts, started_at, ended_at, fina
   (epoch_us(ended_at) - epoch_us(started_at)) / 1e6 AS latency_seconds
 FROM g
 """
+
+RUN_HEALTH_SQL = (
+    "WITH o AS ("
+    + JOB_RUN_OUTCOMES_SQL
+    + """)
+SELECT to_timestamp(floor(epoch(started_at) / 3600) * 3600) AS hour_start, count(*) AS runs, sum(attempts) AS attempts,
+  CASE WHEN sum(attempts) > 0 THEN 100.0 * sum(failed_attempts) / sum(attempts) END AS failed_attempt_pct,
+  count(*) FILTER (WHERE final_status = 'SUCCEEDED') AS succeeded_runs,
+  avg(latency_seconds) AS avg_latency_seconds, max(latency_seconds) AS max_latency_seconds
+FROM o GROUP BY ALL
+"""
+)
+
+ERROR_EVENT_SUMMARY_SQL = """
+WITH e AS (SELECT DISTINCT ON (event_id) * FROM job_events WHERE event_type IN ('error', 'etl_job_failed'))
+SELECT CAST(timezone('UTC', ts) AS DATE) AS event_date, event_type, map_extract_value(attributes, 'error_type') AS error_type,
+  count(*) AS events, count(DISTINCT input_file) AS files, min(ts) AS first_ts, max(ts) AS last_ts
+FROM e GROUP BY ALL
+"""
+
+_FILE_EVENTS_SQL = """
+WITH f AS (SELECT object_key AS source_file, landed_at, 's3://' || bucket || '/' || object_key AS file_path
+           FROM claim_files WHERE header IS NOT NULL),
+e AS (SELECT DISTINCT ON (event_id) * FROM job_events WHERE input_file IS NOT NULL),
+t AS (
+  SELECT input_file,
+    min(ts) FILTER (WHERE event_type = 'job_status_update') AS started_at,
+    min(ts) FILTER (WHERE event_type IN ('validation_success', 'validation_failure')) AS validated_at,
+    min(ts) FILTER (WHERE event_type = 'etl_job_completed') AS completed_at,
+    arg_max(status, (ts, event_id)) FILTER (WHERE event_type IN ('validation_success', 'validation_failure')) AS validation_status,
+    arg_max(status, (ts, event_id)) FILTER (WHERE event_type IN ('etl_job_completed', 'etl_job_failed')) AS load_status
+  FROM e GROUP BY input_file)
+"""
+
+FILE_PROCESSING_TIMELINESS_SQL = (
+    _FILE_EVENTS_SQL
+    + """
+SELECT source_file, landed_at, started_at, validated_at, completed_at,
+  (epoch_us(completed_at) - epoch_us(landed_at)) / 3.6e9 AS hours_to_complete,
+  coalesce((epoch_us(completed_at) - epoch_us(landed_at)) / 3.6e9 <= 24, false) AS within_24h
+FROM f LEFT JOIN t ON t.input_file = f.file_path
+"""
+)
+
+VALIDATION_VS_LOAD_OUTCOMES_SQL = (
+    _FILE_EVENTS_SQL
+    + """
+SELECT source_file, validation_status, load_status,
+  coalesce(validation_status = 'FAILED' AND load_status = 'SUCCEEDED', false) AS loaded_despite_failure
+FROM f JOIN t ON t.input_file = f.file_path
+"""
+)
+
+LOG_METRICS_SQL = f"""
+WITH l AS (SELECT * FROM {_DISTINCT_LOGS}),
+p AS (
+  SELECT ts, log_group, 'ErrorCount' AS metric_name, 1.0 AS value, message FROM l
+  WHERE log_group IN ('/claims/intake', '/claims/validator') AND contains(message, 'ERROR')
+  UNION ALL
+  SELECT ts, log_group, 'ProcessingTimeSeconds', CAST(regexp_extract(message, 'Processing completed? in ([0-9]+(?:\\.[0-9]+)?) seconds', 1) AS DOUBLE), message
+  FROM l WHERE log_group = '/claims/etl' AND regexp_matches(message, 'Processing completed? in ([0-9]+(?:\\.[0-9]+)?) seconds')
+  UNION ALL
+  SELECT ts, log_group, 'RecordsProcessed',
+    CAST(replace(regexp_extract(message, 'Processed ([0-9]{{1,3}}(?:,[0-9]{{3}})+|[0-9]+) records', 1), ',', '') AS DOUBLE), message
+  FROM l WHERE log_group = '/claims/etl' AND regexp_matches(message, 'Processed ([0-9]{{1,3}}(?:,[0-9]{{3}})+|[0-9]+) records')
+)
+SELECT * FROM p
+"""

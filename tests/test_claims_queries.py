@@ -17,6 +17,10 @@ CASES = [
     ("dedupe_claims", claims.dedupe_claims, claims.DEDUPE_CLAIMS_SQL),
     ("hot_provider_daily_load", claims.hot_provider_daily_load, claims.HOT_PROVIDER_DAILY_LOAD_SQL),
     ("top_providers_monthly", claims.top_providers_monthly, claims.TOP_PROVIDERS_MONTHLY_SQL),
+    ("resubmitted_claims", claims.resubmitted_claims, claims.RESUBMITTED_CLAIMS_SQL),
+    ("provider_risk_mix", claims.provider_risk_mix, claims.PROVIDER_RISK_MIX_SQL),
+    ("diagnosis_monthly_trend", claims.diagnosis_monthly_trend, claims.DIAGNOSIS_MONTHLY_TREND_SQL),
+    ("claim_status_mix", claims.claim_status_mix, claims.CLAIM_STATUS_MIX_SQL),
 ]
 
 
