@@ -38,15 +38,17 @@ def estimated_bytes(df: DataFrame, rows: int) -> int:
     return rows * width
 
 
-def join_checked(big: DataFrame, small: DataFrame, on, how: str = "left") -> DataFrame:
+def join_checked(big: DataFrame, small: DataFrame, on, how: str = "left", max_bytes: int | None = None) -> DataFrame:
     """Join `big` to a side computed from data (such as per-key totals).
 
     The small side is counted first. It is broadcast only when its measured
     size fits the session's broadcast threshold; beyond that the join stays a
     shuffle join, where adaptive execution splits hot keys of `big`. Callers
-    should persist `small`'s input when it is expensive to compute twice.
+    should persist `small` (or its input) when it is expensive to compute
+    twice. `max_bytes` overrides the threshold for sides whose size is bounded
+    by construction (one row per input split, per file, per month).
     """
-    limit = _broadcast_limit(big)
+    limit = _broadcast_limit(big) if max_bytes is None else max_bytes
     if limit > 0:
         rows = small.count()
         if estimated_bytes(small, rows) <= limit:
