@@ -52,31 +52,50 @@ def typed_lines(rows: DataFrame) -> DataFrame:
     )
 
 
-def clean_claims(rows: DataFrame, rules: ClaimRules = CLAIM_RULES) -> DataFrame:
-    """Typed, standardized claims: lines without an id, patient, provider, a
-    valid yyyy-MM-dd date or an amount strictly inside the range are dropped.
-
-    Lines are de-duplicated first, so parsing runs after the shuffle, spread
-    over all tasks even when the input is a few large files.
-    """
-    amount = parse_cents(blank_to_null("amount"))
-    parsed = distinct_lines(rows).select(
+def cast_claims(lines: DataFrame) -> DataFrame:
+    """Each line's columns in their claim types: '' read as null, service_date
+    parsed (exactly yyyy-MM-dd, a real date), amount rounded half up to cents;
+    values that do not parse become null. plan_code passes through."""
+    return lines.select(
         "source_file",
         "line_no",
-        *[blank_to_null(c).alias(c) for c in ("claim_id", "patient_id", "provider_id", "diagnosis_code", "procedure_code", "status")],
+        *[blank_to_null(c).alias(c) for c in CODE_COLUMNS],
         parse_iso_date(blank_to_null("service_date")).alias("service_date"),
-        amount.alias("amount"),
+        parse_cents(blank_to_null("amount")).alias("amount"),
         "plan_code",
     )
-    kept = parsed.filter(
+
+
+def drop_missing_keys(claims: DataFrame) -> DataFrame:
+    """Drop lines without a claim id, patient, provider or valid service date."""
+    return claims.filter(
         F.col("claim_id").isNotNull()
         & F.col("patient_id").isNotNull()
         & F.col("provider_id").isNotNull()
         & F.col("service_date").isNotNull()
-        & (F.col("amount") > F.lit(rules.min_amount_exclusive))
-        & (F.col("amount") < F.lit(rules.max_amount_exclusive))
     )
-    standardized = kept.withColumns({c: clean_code(c) for c in CODE_COLUMNS}).withColumn(
-        "amount", F.col("amount").cast(AMOUNT)
+
+
+def standardize_codes(claims: DataFrame) -> DataFrame:
+    """Trim and upper-case ids and codes; an all-space id becomes ''."""
+    return claims.withColumns({c: clean_code(c) for c in CODE_COLUMNS})
+
+
+def filter_amount_range(claims: DataFrame, rules: ClaimRules = CLAIM_RULES) -> DataFrame:
+    """Keep amounts strictly inside the range (null amounts go), as decimal(10,2)."""
+    kept = claims.filter(
+        (F.col("amount") > F.lit(rules.min_amount_exclusive)) & (F.col("amount") < F.lit(rules.max_amount_exclusive))
     )
-    return standardized.select(*CLEANED_COLUMNS)
+    return kept.withColumn("amount", F.col("amount").cast(AMOUNT))
+
+
+def clean_claims(rows: DataFrame, rules: ClaimRules = CLAIM_RULES) -> DataFrame:
+    """Typed, standardized claims: lines without an id, patient, provider, a
+    valid yyyy-MM-dd date or an amount strictly inside the range are dropped.
+
+    Lines are de-duplicated first, so parsing runs after the shuffle, spread
+    over all tasks even when the input is a few large files.
+    """
+    typed = cast_claims(distinct_lines(rows))
+    cleaned = filter_amount_range(standardize_codes(drop_missing_keys(typed)), rules)
+    return cleaned.select(*CLEANED_COLUMNS)

@@ -80,6 +80,19 @@ def add_categories(df: DataFrame) -> DataFrame:
     )
 
 
+def stamp_lineage(df: DataFrame, run_id: str, run_ts: _dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Run lineage and fixed markers of the detail table."""
+    return df.withColumns(
+        {
+            "processed_date": ts_literal(run_ts),
+            "job_run_id": F.lit(run_id),
+            "is_summary": F.lit(False),
+            "etl_version": F.lit(ETL_VERSION),
+            "data_source": F.lit(DATA_SOURCE),
+        }
+    )
+
+
 def provider_totals(claims: DataFrame) -> DataFrame:
     """Per provider: amount total, claim count and average amount."""
     return claims.groupBy("provider_id").agg(
@@ -112,15 +125,7 @@ def enrich_claims(
     detail rows, and the totals are counted to decide how to join them.
     """
     as_of = (run_ts if run_ts.tzinfo else run_ts.replace(tzinfo=_dt.timezone.utc)).astimezone(_dt.timezone.utc).date()
-    base = add_categories(add_calendar(claims, as_of)).withColumns(
-        {"processed_date": ts_literal(run_ts), "job_run_id": F.lit(run_id)}
-    )
+    base = stamp_lineage(add_categories(add_calendar(claims, as_of)), run_id, run_ts)
     with_providers = join_checked(base, provider_totals(claims), "provider_id", "left")
     with_patients = join_checked(with_providers, patient_totals(claims, rules), "patient_id", "left")
-    return with_patients.withColumns(
-        {
-            "is_summary": F.lit(False),
-            "etl_version": F.lit(ETL_VERSION),
-            "data_source": F.lit(DATA_SOURCE),
-        }
-    ).select(*ETL_COLUMNS)
+    return with_patients.select(*ETL_COLUMNS)
