@@ -89,6 +89,13 @@ def filter_amount_range(claims: DataFrame, rules: ClaimRules = CLAIM_RULES) -> D
     return kept.withColumn("amount", F.col("amount").cast(AMOUNT))
 
 
+def clean_lines(lines: DataFrame, rules: ClaimRules = CLAIM_RULES) -> DataFrame:
+    """Cleaned claims from already de-duplicated lines."""
+    typed = cast_claims(lines)
+    cleaned = filter_amount_range(standardize_codes(drop_missing_keys(typed)), rules)
+    return cleaned.select(*CLEANED_COLUMNS)
+
+
 def clean_claims(rows: DataFrame, rules: ClaimRules = CLAIM_RULES) -> DataFrame:
     """Typed, standardized claims: lines without an id, patient, provider, a
     valid yyyy-MM-dd date or an amount strictly inside the range are dropped.
@@ -96,6 +103,4 @@ def clean_claims(rows: DataFrame, rules: ClaimRules = CLAIM_RULES) -> DataFrame:
     Lines are de-duplicated first, so parsing runs after the shuffle, spread
     over all tasks even when the input is a few large files.
     """
-    typed = cast_claims(distinct_lines(rows))
-    cleaned = filter_amount_range(standardize_codes(drop_missing_keys(typed)), rules)
-    return cleaned.select(*CLEANED_COLUMNS)
+    return clean_lines(distinct_lines(rows), rules)
