@@ -12,7 +12,6 @@ import datetime as _dt
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from claimflow.operators import analytics, rollups
 from claimflow.operators.clean import clean_claims
