@@ -278,3 +278,69 @@ p AS (
 )
 SELECT * FROM p
 """
+
+PROCESSING_VOLUME_DAILY_SQL = f"""
+WITH days AS (SELECT CAST(unnest(generate_series(DATE '2024-01-01', DATE '2024-03-31', INTERVAL 1 DAY)) AS DATE) AS day),
+f AS (SELECT object_key AS source_file, CAST(timezone('UTC', landed_at) AS DATE) AS day FROM claim_files WHERE header IS NOT NULL),
+l AS (SELECT source_file, count(*) AS n FROM (SELECT DISTINCT source_file, line_no FROM claim_rows) GROUP BY source_file),
+landed AS (SELECT day, count(*) AS files_landed, sum(coalesce(n, 0)) AS lines_landed FROM f LEFT JOIN l USING (source_file) GROUP BY day),
+processed AS (
+  SELECT CAST(timezone('UTC', ts) AS DATE) AS day,
+    sum(CAST(replace(regexp_extract(message, 'Processed ([0-9]{{1,3}}(?:,[0-9]{{3}})+|[0-9]+) records', 1), ',', '') AS BIGINT)) AS records_processed
+  FROM {_DISTINCT_LOGS} WHERE log_group = '/claims/etl' AND regexp_matches(message, 'Processed ([0-9]{{1,3}}(?:,[0-9]{{3}})+|[0-9]+) records')
+  GROUP BY ALL),
+errors AS (SELECT CAST(timezone('UTC', ts) AS DATE) AS day, count(*) AS error_lines FROM {_DISTINCT_LOGS}
+           WHERE contains(message, 'ERROR') GROUP BY ALL)
+SELECT day, coalesce(files_landed, 0) AS files_landed, coalesce(lines_landed, 0) AS lines_landed,
+  coalesce(records_processed, 0) AS records_processed, coalesce(error_lines, 0) AS error_lines
+FROM days LEFT JOIN landed USING (day) LEFT JOIN processed USING (day) LEFT JOIN errors USING (day)
+"""
+
+ALARM_STATES_SQL = """
+WITH rules(rule, stat, metric_name, dimension, period, n, cmp, threshold, missing) AS (VALUES
+  ('high_latency', 'avg', 'Duration', 'intake', 300, 3, '>', 240000.0, 'notBreaching'),
+  ('low_volume', 'sum', 'Invocations', 'intake', 3600, 2, '<', 10.0, 'breaching'),
+  ('job_failures', 'sum', 'FailedTasks', 'etl', 300, 1, '>=', 1.0, NULL),
+  ('storage_errors', 'sum', '4xxErrors', 'storage', 300, 2, '>', 10.0, NULL),
+  ('daily_cost', 'max', 'EstimatedCharges', 'USD', 86400, 1, '>', 100.0, NULL),
+  ('intake_errors', 'sum', 'Errors', 'intake', 300, 2, '>=', 1.0, NULL),
+  ('validator_errors', 'sum', 'Errors', 'validator', 300, 2, '>=', 1.0, NULL)),
+p AS (SELECT DISTINCT * FROM metric_points),
+v AS (
+  SELECT r.rule, CAST(floor(epoch_us(p.ts) / (CAST(r.period AS BIGINT) * 1000000)) * r.period AS BIGINT) AS ps,
+    CASE any_value(r.stat) WHEN 'sum' THEN sum(p.value) WHEN 'avg' THEN avg(p.value) ELSE max(p.value) END AS value
+  FROM p JOIN rules r USING (metric_name, dimension) GROUP BY r.rule, ps),
+g AS (
+  SELECT r.*, unnest(generate_series(1704067200, 1711929600 - r.period, r.period)) AS ps FROM rules r),
+b AS (
+  SELECT g.rule, g.ps, (g.ps - 1704067200) // g.period AS idx, g.n,
+    CASE g.missing WHEN 'breaching' THEN true WHEN 'notBreaching' THEN false END AS miss, v.value,
+    CASE WHEN v.value IS NULL THEN (CASE g.missing WHEN 'breaching' THEN true WHEN 'notBreaching' THEN false END)
+         WHEN g.cmp = '>' THEN v.value > g.threshold WHEN g.cmp = '>=' THEN v.value >= g.threshold
+         WHEN g.cmp = '<' THEN v.value < g.threshold END AS breaching
+  FROM g LEFT JOIN v ON v.rule = g.rule AND v.ps = g.ps),
+w AS (
+  SELECT *,
+    CASE WHEN idx >= 1 THEN lag(breaching, 1) OVER (PARTITION BY rule ORDER BY ps) ELSE miss END AS b1,
+    CASE WHEN idx >= 2 THEN lag(breaching, 2) OVER (PARTITION BY rule ORDER BY ps) ELSE miss END AS b2
+  FROM b),
+c AS (
+  SELECT *,
+    CAST(breaching IS TRUE AS INTEGER) + CAST(n > 1 AND b1 IS TRUE AS INTEGER) + CAST(n > 2 AND b2 IS TRUE AS INTEGER) AS n_true,
+    CAST(breaching IS FALSE AS INTEGER) + CAST(n > 1 AND b1 IS FALSE AS INTEGER) + CAST(n > 2 AND b2 IS FALSE AS INTEGER) AS n_false
+  FROM w)
+SELECT rule, to_timestamp(ps) AS period_start, value, breaching,
+  CASE WHEN n_true = n THEN 'ALARM' WHEN n_false > 0 THEN 'OK' ELSE 'INSUFFICIENT_DATA' END AS state
+FROM c
+"""
+
+ALARM_NOTIFICATIONS_SQL = (
+    "WITH s AS ("
+    + ALARM_STATES_SQL
+    + """), t AS (
+  SELECT rule, period_start, lag(state, 1, 'INSUFFICIENT_DATA') OVER (PARTITION BY rule ORDER BY period_start) AS old_state,
+    state AS new_state
+  FROM s)
+SELECT rule, period_start, old_state, new_state, new_state = 'ALARM' AS notify FROM t WHERE old_state <> new_state
+"""
+)
