@@ -211,3 +211,60 @@ SELECT request_id, received_at,
   source, source IS NOT NULL AS resolved
 FROM s
 """
+
+
+def _claim_row_issues_sql() -> str:
+    """Reference statement of line validation, generated from the rules."""
+    from claimflow.rules import FIELD_PATTERNS, REQUIRED_FIELDS
+
+    def present(f: str) -> str:
+        return f"coalesce(list_contains(header, '{f}'), false)"
+
+    def given(f: str) -> str:
+        return f"({present(f)} AND nullif({f}, '') IS NOT NULL)"
+
+    number = r"(CASE WHEN regexp_full_match(trim(amount), '[+-]?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(trim(amount) AS DECIMAL(38, 12)) END)"
+    t = "trim(service_date)"
+    iso = (
+        f"(CASE WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN {t} "
+        f"WHEN regexp_full_match({t}, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}') THEN substr({t}, 7, 4) || '-' || substr({t}, 1, 2) || '-' || substr({t}, 4, 2) "
+        f"WHEN regexp_full_match({t}, '[0-9]{{8}}') THEN substr({t}, 1, 4) || '-' || substr({t}, 5, 2) || '-' || substr({t}, 7, 2) END)"
+    )
+    date = f"TRY_CAST({iso} AS DATE)"
+    errors = [f"CASE WHEN {present(f)} AND nullif({f}, '') IS NULL THEN 'Missing required field: {f}' END" for f in REQUIRED_FIELDS]
+    errors += [f"CASE WHEN {given(f)} AND NOT regexp_full_match({f}, '{p}') THEN 'Invalid format for {f}: ' || {f} END" for f, p in FIELD_PATTERNS]
+    errors += [
+        f"CASE WHEN {given('amount')} AND {number} IS NULL THEN 'Invalid amount format: ' || amount END",
+        f"CASE WHEN {given('amount')} AND {number} <= 0 THEN 'Amount must be positive' END",
+        f"CASE WHEN {given('service_date')} AND {date} IS NULL THEN 'Invalid service date: ' || service_date END",
+        f"CASE WHEN {given('service_date')} AND {date} > DATE '2024-04-01' THEN 'Service date cannot be in the future' END",
+    ]
+    warning = f"CASE WHEN {given('amount')} AND {number} > 100000 THEN 'High amount detected: $' || format('{{:,.2f}}', CAST({number} AS DOUBLE)) END"
+    return f"""
+WITH l AS (
+  SELECT r.*, f.header FROM (SELECT DISTINCT * FROM claim_rows) r
+  LEFT JOIN claim_files f ON f.object_key = r.source_file AND f.header IS NOT NULL
+), c AS (
+  SELECT source_file, line_no,
+    list_filter([{", ".join(errors)}], lambda x: x IS NOT NULL) AS errors,
+    list_filter([{warning}], lambda x: x IS NOT NULL) AS warnings
+  FROM l
+)
+SELECT source_file, line_no, errors, warnings, len(errors) = 0 AS is_valid FROM c
+"""
+
+
+CLAIM_ROW_ISSUES_SQL = _claim_row_issues_sql()
+
+FILE_ERROR_RATES_SQL = (
+    "WITH i AS ("
+    + CLAIM_ROW_ISSUES_SQL
+    + """), s AS (SELECT source_file, count(*) AS total, count(*) FILTER (WHERE is_valid) AS valid FROM i GROUP BY source_file)
+SELECT f.object_key AS source_file, coalesce(total, 0) AS total_records, coalesce(valid, 0) AS valid_records,
+  coalesce(total, 0) - coalesce(valid, 0) AS error_records,
+  CASE WHEN coalesce(total, 0) > 0 THEN 100.0 * (total - valid) / total ELSE 0.0 END AS error_rate,
+  (CASE WHEN coalesce(total, 0) > 0 THEN 100.0 * (total - valid) / total ELSE 0.0 END) <= 5 AS passed
+FROM claim_files f LEFT JOIN s ON s.source_file = f.object_key
+WHERE f.header IS NOT NULL
+"""
+)
