@@ -301,3 +301,33 @@ CLAIM_STATUS_MIX_SQL = (
 SELECT s.*, CAST(claims AS DOUBLE) / sum(claims) OVER (PARTITION BY service_year, service_month) AS share_of_month FROM s
 """
 )
+
+CLAIMS_ETL_SQL = (
+    "WITH c AS ("
+    + CLEANED_CLAIMS_SQL
+    + """), pt AS (
+  SELECT provider_id, CAST(sum(amount) AS DECIMAL(20, 2)) AS provider_total_amount, count(*) AS provider_claim_count,
+    CAST(CAST(sum(amount) AS DECIMAL(38, 2)) / count(*) AS DECIMAL(14, 6)) AS provider_avg_amount
+  FROM c GROUP BY provider_id
+), pa AS (
+  SELECT patient_id, count(*) AS patient_total_claims, CAST(sum(amount) AS DECIMAL(20, 2)) AS patient_total_amount FROM c GROUP BY patient_id
+)
+SELECT c.source_file, c.line_no, c.claim_id, c.patient_id, c.provider_id, c.service_date, c.diagnosis_code, c.procedure_code,
+  c.amount, c.status, c.plan_code, TIMESTAMPTZ '2024-04-01 00:00:00+00' AS processed_date, 'claims-etl-manual' AS job_run_id,
+  CAST(year(c.service_date) AS INTEGER) AS service_year, CAST(month(c.service_date) AS INTEGER) AS service_month,
+  CAST(quarter(c.service_date) AS INTEGER) AS service_quarter, CAST(DATE '2024-04-01' - c.service_date AS INTEGER) AS days_since_service,
+  CASE substr(c.diagnosis_code, 1, 1)
+    WHEN 'A' THEN 'Infectious' WHEN 'C' THEN 'Oncology' WHEN 'E' THEN 'Endocrine'
+    WHEN 'I' THEN 'Circulatory' WHEN 'J' THEN 'Respiratory' WHEN 'K' THEN 'Digestive'
+    WHEN 'M' THEN 'Musculoskeletal' WHEN 'N' THEN 'Genitourinary' WHEN 'S' THEN 'Injury'
+    ELSE 'Other' END AS diagnosis_category,
+  CASE WHEN c.amount < 100 THEN 'Low' WHEN c.amount < 1000 THEN 'Medium' WHEN c.amount < 10000 THEN 'High' ELSE 'Very High' END
+    AS amount_category,
+  pt.provider_total_amount, pt.provider_claim_count, pt.provider_avg_amount, false AS is_summary,
+  pa.patient_total_claims, pa.patient_total_amount,
+  CASE WHEN pa.patient_total_claims > 10 AND pa.patient_total_amount > 50000 THEN 'High'
+    WHEN pa.patient_total_claims > 5 OR pa.patient_total_amount > 20000 THEN 'Medium' ELSE 'Low' END AS risk_score,
+  '1.0' AS etl_version, 'healthcare_claims' AS data_source
+FROM c JOIN pt USING (provider_id) JOIN pa USING (patient_id)
+"""
+)

@@ -268,3 +268,75 @@ FROM claim_files f LEFT JOIN s ON s.source_file = f.object_key
 WHERE f.header IS NOT NULL
 """
 )
+
+_REQUIRED_LIST = "['claim_id', 'patient_id', 'provider_id', 'service_date', 'diagnosis_code', 'procedure_code', 'amount', 'status']"
+
+_VERDICT_BASE_SQL = (
+    "WITH i AS ("
+    + CLAIM_ROW_ISSUES_SQL
+    + r"""), l AS (
+  SELECT r.*, f.header FROM (SELECT DISTINCT * FROM claim_rows) r
+  JOIN claim_files f ON f.object_key = r.source_file AND f.header IS NOT NULL
+), s AS (
+  SELECT source_file, count(*) AS total, count(*) FILTER (WHERE is_valid) AS valid,
+    count(*) FILTER (WHERE len(warnings) > 0) AS warn
+  FROM i GROUP BY source_file
+), dup AS (
+  SELECT source_file, sum(n) FILTER (WHERE n > 1) AS dup
+  FROM (SELECT source_file, NULLIF(claim_id, '') AS id, count(*) AS n FROM l GROUP BY ALL) GROUP BY source_file
+), st AS (
+  SELECT source_file,
+    count(*) FILTER (WHERE NOT coalesce(status IN ('submitted', 'processed', 'approved', 'denied', 'pending'), false)) AS bad_status,
+    count(*) FILTER (WHERE regexp_full_match(trim(amount), '[+-]?[0-9]+(\.[0-9]+)?')
+                      AND TRY_CAST(trim(amount) AS DECIMAL(38, 12)) > 50000) AS high
+  FROM l GROUP BY source_file
+), f AS (
+  SELECT object_key AS source_file, object_size, header,
+    len(list_filter(""" + _REQUIRED_LIST + r""", lambda x: NOT list_contains(header, x))) = 0 AS schema_valid
+  FROM claim_files WHERE header IS NOT NULL
+), v AS (
+  SELECT f.*, coalesce(total, 0) AS total_records, coalesce(valid, 0) AS valid_records, coalesce(warn, 0) AS warning_records,
+    coalesce(dup, 0) AS dup, coalesce(bad_status, 0) AS bad_status, coalesce(high, 0) AS high,
+    CASE WHEN coalesce(total, 0) > 0 THEN 100.0 * (total - valid) / total ELSE 0.0 END AS error_rate
+  FROM f LEFT JOIN s USING (source_file) LEFT JOIN dup USING (source_file) LEFT JOIN st USING (source_file)
+), r AS (
+  SELECT *, list_filter([
+      CASE WHEN list_contains(header, 'claim_id') AND dup > 0 THEN 'Found ' || dup || ' duplicate claim IDs' END,
+      CASE WHEN list_contains(header, 'status') AND bad_status > 0 THEN 'Found ' || bad_status || ' records with invalid status' END,
+      CASE WHEN list_contains(header, 'procedure_code') AND list_contains(header, 'amount') AND high > 0
+           THEN 'Found ' || high || ' procedures with amounts over $50,000' END], lambda x: x IS NOT NULL) AS violations
+  FROM v
+)
+"""
+)
+
+FILE_BUSINESS_RULES_SQL = (
+    _VERDICT_BASE_SQL
+    + """
+SELECT source_file, violations, ['duplicate_claims', 'valid_status', 'amount_ranges'] AS rules_checked, len(violations) = 0 AS is_valid
+FROM r
+"""
+)
+
+FILE_VERDICTS_SQL = (
+    _VERDICT_BASE_SQL
+    + """
+SELECT source_file, object_size AS file_size, total_records AS rows, CAST(len(header) AS INTEGER) AS columns, schema_valid,
+  error_rate <= 5 AS quality_valid, len(violations) = 0 AS rules_valid,
+  CASE WHEN schema_valid AND error_rate <= 5 AND len(violations) = 0 THEN 'PASSED' ELSE 'FAILED' END AS overall_status,
+  valid_records, total_records - valid_records AS error_records, error_rate, warning_records
+FROM r
+"""
+)
+
+FILE_RECOMMENDATIONS_SQL = (
+    _VERDICT_BASE_SQL
+    + """
+SELECT source_file, list_filter([
+    CASE WHEN NOT schema_valid THEN 'Fix schema issues before reprocessing' END,
+    CASE WHEN error_rate > 1 THEN 'Review data quality issues' END,
+    CASE WHEN len(violations) > 0 THEN 'Address business rule violations' END,
+    CASE WHEN warning_records > 0 THEN 'Review warnings for potential data issues' END], lambda x: x IS NOT NULL) AS recommendations
+FROM r
+"""
+)

@@ -21,6 +21,7 @@ CASES = [
     ("provider_risk_mix", claims.provider_risk_mix, claims.PROVIDER_RISK_MIX_SQL),
     ("diagnosis_monthly_trend", claims.diagnosis_monthly_trend, claims.DIAGNOSIS_MONTHLY_TREND_SQL),
     ("claim_status_mix", claims.claim_status_mix, claims.CLAIM_STATUS_MIX_SQL),
+    ("claims_etl", claims.claims_etl, claims.CLAIMS_ETL_SQL),
 ]
 
 
