@@ -340,3 +340,23 @@ SELECT source_file, list_filter([
 FROM r
 """
 )
+
+FILE_ISSUE_SAMPLES_SQL = (
+    "WITH i AS ("
+    + CLAIM_ROW_ISSUES_SQL
+    + """), e AS (
+  SELECT source_file, list({'row': line_no, 'errors': errors} ORDER BY line_no) AS error_samples
+  FROM (SELECT * FROM i WHERE len(errors) > 0 QUALIFY row_number() OVER (PARTITION BY source_file ORDER BY line_no) <= 100)
+  GROUP BY source_file
+), w AS (
+  SELECT source_file, list({'row': line_no, 'errors': warnings} ORDER BY line_no) AS warning_samples
+  FROM (SELECT * FROM i WHERE len(warnings) > 0 QUALIFY row_number() OVER (PARTITION BY source_file ORDER BY line_no) <= 100)
+  GROUP BY source_file
+), n AS (SELECT source_file, count(*) FILTER (WHERE len(warnings) > 0) AS warning_records FROM i GROUP BY source_file)
+SELECT f.object_key AS source_file, coalesce(e.error_samples, []) AS error_samples,
+  coalesce(w.warning_samples, []) AS warning_samples, coalesce(n.warning_records, 0) AS warning_records
+FROM claim_files f LEFT JOIN e ON e.source_file = f.object_key LEFT JOIN w ON w.source_file = f.object_key
+  LEFT JOIN n ON n.source_file = f.object_key
+WHERE f.header IS NOT NULL
+"""
+)
