@@ -360,3 +360,24 @@ FROM claim_files f LEFT JOIN e ON e.source_file = f.object_key LEFT JOIN w ON w.
 WHERE f.header IS NOT NULL
 """
 )
+
+VALIDATION_REQUEST_REPORTS_SQL = (
+    "WITH t AS ("
+    + VALIDATION_TARGETS_SQL
+    + "), v AS ("
+    + _VERDICT_BASE_SQL
+    + """
+  SELECT r.source_file, f.bucket,
+    CASE WHEN schema_valid AND error_rate <= 5 AND len(violations) = 0 THEN 'PASSED' ELSE 'FAILED' END AS overall_status,
+    error_rate,
+    list_filter([
+      CASE WHEN NOT schema_valid THEN 'Fix schema issues before reprocessing' END,
+      CASE WHEN error_rate > 1 THEN 'Review data quality issues' END,
+      CASE WHEN len(violations) > 0 THEN 'Address business rule violations' END,
+      CASE WHEN warning_records > 0 THEN 'Review warnings for potential data issues' END], lambda x: x IS NOT NULL) AS recommendations
+  FROM r JOIN claim_files f ON f.object_key = r.source_file)
+SELECT t.request_id, CASE WHEN t.resolved THEN 's3://' || t.bucket || '/' || t.object_key END AS file_path,
+  v.overall_status, v.error_rate, v.recommendations, v.source_file IS NULL AS failed
+FROM t LEFT JOIN v ON v.bucket = t.bucket AND v.source_file = t.object_key
+"""
+)
