@@ -18,7 +18,6 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
-from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -34,8 +33,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 WHITE_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 VOCABULARY = "byte_bpe_50k.tiktoken"
 #: Encoded units, and pairs of tokens, that a task keeps at hand before it starts afresh.
-KEPT_UNITS = 300_000
-KEPT_PAIRS = 1_000_000
+KEPT_UNITS = 400_000
+KEPT_PAIRS = 300_000
+#: Bytes of a piece that the automaton looks at in one go.
+VIEW = 1024
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -67,14 +68,15 @@ class Encoder(dict):
             self.automaton.add_word(token.decode("latin-1"), rank)
         self.automaton.make_automaton()
 
-    def encode(self, text: str) -> Iterator[int]:
-        """The ids of a text. No piece goes on from other characters into white space, so units can be encoded alone."""
-        return chain.from_iterable(map(self.__getitem__, self.units(text)))
+    def encode(self, text: str) -> bytes:
+        """The ids of a text as 32-bit numbers. No piece goes on from other characters into white space, so units can be encoded alone."""
+        return b"".join(map(self.__getitem__, self.units(text)))
 
-    def __missing__(self, unit: str) -> list[int]:
+    def __missing__(self, unit: str) -> bytes:
         if len(self) >= KEPT_UNITS:
             self.clear()
-        ids = [token for piece in self.pieces(unit) for token in self.encode_piece(piece.encode())]
+        pieces = (unit,) if unit.isalpha() or unit[0] == " " and unit[1:].isalpha() else self.pieces(unit)
+        ids = array("i", [token for piece in pieces for token in self.encode_piece(piece.encode())]).tobytes()
         if len(unit) <= 64:
             self[unit] = ids
         return ids
@@ -123,28 +125,43 @@ class Encoder(dict):
     def encode_piece(self, piece: bytes) -> list[int]:
         if piece in self.ranks:
             return [self.ranks[piece]]
-        letters, size, lengths, neighbours = piece.decode("latin-1"), len(piece), self.lengths, self.neighbours
-        longest, reach, shorter = self.automaton.iter_long, self.longest, self.shorter
+        letters, size, lengths, neighbours, shorter = piece.decode("latin-1"), len(piece), self.lengths, self.neighbours, self.shorter
         entered = bytearray(size + 1)
         path: list[int] = []
-        at, token = 0, next(longest(letters[:reach]))[1]
+        at, last = 0, -1
         while True:
-            end = at + lengths[token]
-            if not entered[end]:
-                fits = not path or neighbours.get((path[-1], token))
+            # The longest tokens one after the other, as long as each may follow the one before. Those that begin
+            # near the end of the view might go on beyond it.
+            start, trusted = at, size if size - at <= VIEW else at + VIEW - self.longest
+            for _, token in self.automaton.iter_long(letters[start : start + VIEW]):
+                end = at + lengths[token]
+                if at >= trusted or entered[end]:
+                    break
+                fits = last < 0 or neighbours.get((last, token))
                 if fits is None:
-                    fits = self.may_follow(path[-1], token)
-                if fits:
-                    entered[end] = 1
-                    path.append(token)
-                    if end == size:
-                        return path
-                    at, token = end, next(longest(letters[end : end + reach]))[1]
-                    continue
-            while shorter[token] is None:
-                token = path.pop()
-                at -= lengths[token]
-            token = shorter[token]
+                    fits = self.may_follow(last, token)
+                if not fits:
+                    break
+                entered[end] = 1
+                path.append(token)
+                at, last = end, token
+            if at == size:
+                return path
+            if at >= trusted:
+                continue
+            # The longest doesn't fit here: take the next shorter one that does, stepping back if there is none.
+            while True:
+                while shorter[token] is None:
+                    token = path.pop()
+                    at -= lengths[token]
+                token = shorter[token]
+                last = path[-1] if path else -1
+                end = at + lengths[token]
+                if not entered[end] and (last < 0 or self.may_follow(last, token)):
+                    break
+            entered[end] = 1
+            path.append(token)
+            at, last = end, token
 
 
 def token_ids(spark: SparkSession, text: Column, ranks: dict[bytes, int]) -> Column:
@@ -155,11 +172,9 @@ def token_ids(spark: SparkSession, text: Column, ranks: dict[bytes, int]) -> Col
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(shared.value)
         for texts in batches:
-            ids, ends = array("i"), [0]
-            for one in texts:
-                ids.extend(encoder.encode(one.as_py() or ""))
-                ends.append(len(ids))
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.asarray(ids, np.int32)))
+            ids = [encoder.encode(one.as_py() or "") for one in texts]
+            ends = np.concatenate([[0], np.cumsum([len(one) // 4 for one in ids])]).astype(np.int32)
+            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), np.int32)))
 
     return encode(text)
 
@@ -172,12 +187,7 @@ def token_bytes(spark: SparkSession, ids: Column, ranks: dict[bytes, int]) -> Co
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokens = {rank: token for token, rank in shared.value.items()}
         for rows in batches:
-            flat = rows.flatten()
-            ends = np.concatenate([[0], np.cumsum([len(tokens[i]) for i in flat.to_pylist()], dtype=np.int64)])
-            data = b"".join(map(tokens.__getitem__, flat.to_pylist()))
-            counts = np.concatenate([[0], np.cumsum(rows.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))])
-            bounds = pa.array(ends[counts.astype(np.int64)])
-            yield pa.Array.from_buffers(pa.large_binary(), len(rows), [None, bounds.buffers()[1], pa.py_buffer(data)]).cast(pa.binary())
+            yield pa.array([b"".join(map(tokens.__getitem__, row.values.to_numpy().tolist() if row.is_valid else ())) for row in rows], pa.binary())
 
     return decode(ids)
 
