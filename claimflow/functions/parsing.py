@@ -37,17 +37,27 @@ def full_match(c: str | Column, pattern: str) -> Column:
     return col(c).rlike(f"^(?:{pattern})\\z")
 
 
+def _to_decimal(text: Column, kind: T.DecimalType) -> Column:
+    """A signed decimal number as `kind`; one with too many digits becomes the
+    largest (or smallest) value there is, so it keeps its sign and stays beyond
+    every threshold. Other text is null."""
+    largest = "9" * (kind.precision - kind.scale) + "." + "9" * kind.scale
+    beyond = F.when(text.startswith("-"), F.lit("-" + largest).cast(kind)).otherwise(F.lit(largest).cast(kind))
+    return F.when(text.rlike(SIGNED_NUMBER), F.coalesce(text.try_cast(kind), beyond))
+
+
 def parse_cents(c: str | Column) -> Column:
     """Amount text to decimal(20,2): spaces around an optionally signed number,
     rounded half up to cents; anything else is null."""
-    t = F.trim(col(c))
-    return F.when(t.rlike(SIGNED_NUMBER), t.try_cast(CENTS))
+    return _to_decimal(F.trim(col(c)), CENTS)
 
 
 def parse_exact_number(c: str | Column) -> Column:
-    """Amount text to a wide decimal without rounding to cents, so 0.004 stays positive."""
+    """Amount text to a wide decimal without rounding to cents, so 0.004 stays
+    positive, and so does any smaller number that isn't zero."""
     t = F.trim(col(c))
-    return F.when(t.rlike(SIGNED_NUMBER), t.try_cast(EXACT_NUMBER))
+    value, least = _to_decimal(t, EXACT_NUMBER), F.lit("1e-12").cast(EXACT_NUMBER)
+    return F.when((value == 0) & t.rlike("[1-9]"), F.when(t.startswith("-"), -least).otherwise(least)).otherwise(value)
 
 
 def parse_iso_date(c: str | Column) -> Column:

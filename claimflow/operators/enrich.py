@@ -22,6 +22,8 @@ from claimflow.operators.joins import join_checked
 from claimflow.rules import CLAIM_RULES, DATA_SOURCE, DEFAULT_RUN_TS, ETL_VERSION, ClaimRules
 
 AVG_AMOUNT = T.DecimalType(14, 6)
+# For amounts that aren't limited to the accepted range.
+WIDE_AVG_AMOUNT = T.DecimalType(26, 6)
 
 ETL_COLUMNS = [
     "source_file",

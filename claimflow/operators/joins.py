@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 _DEFAULT_LIMIT = 10 * 1024 * 1024
 
@@ -19,29 +18,16 @@ def _broadcast_limit(df: DataFrame) -> int:
     return int(raw)
 
 
-def _field_bytes(dt: T.DataType) -> int:
-    """Default size of a value, as Spark's size estimates use (strings 20 bytes)."""
-    if isinstance(dt, (T.StringType, T.BinaryType)):
-        return 20
-    if isinstance(dt, T.DecimalType):
-        return 8 if dt.precision <= 18 else 16
-    if isinstance(dt, (T.ArrayType, T.MapType)):
-        return 100
-    if isinstance(dt, T.StructType):
-        return sum(_field_bytes(f.dataType) for f in dt.fields)
-    return 8
-
-
-def estimated_bytes(df: DataFrame, rows: int) -> int:
-    """Rows times the default size of one row of `df`'s schema."""
-    width = sum(_field_bytes(f.dataType) for f in df.schema.fields) + 16
-    return rows * width
+def measured_bytes(df: DataFrame) -> int:
+    """Size of all rows, by the length of their values written as text."""
+    row = F.octet_length(F.to_json(F.struct(*df.columns))) + 16
+    return df.agg(F.sum(row.cast("bigint"))).first()[0] or 0
 
 
 def join_checked(big: DataFrame, small: DataFrame, on, how: str = "left", max_bytes: int | None = None) -> DataFrame:
     """Join `big` to a side computed from data (such as per-key totals).
 
-    The small side is counted first. It is broadcast only when its measured
+    The small side is measured first. It is broadcast only when its measured
     size fits the session's broadcast threshold; beyond that the join stays a
     shuffle join, where adaptive execution splits hot keys of `big`. Callers
     should persist `small` (or its input) when it is expensive to compute
@@ -50,7 +36,6 @@ def join_checked(big: DataFrame, small: DataFrame, on, how: str = "left", max_by
     """
     limit = _broadcast_limit(big) if max_bytes is None else max_bytes
     if limit > 0:
-        rows = small.count()
-        if estimated_bytes(small, rows) <= limit:
+        if measured_bytes(small) <= limit:
             return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)

@@ -80,8 +80,6 @@ ALARM_RULES = (
     AlarmRule("validator_errors", "sum", "Errors", "validator", 300, 2, ">=", 1.0, None),
 )
 
-MAX_PERIODS = max(r.periods for r in ALARM_RULES)
-
 
 def rules_frame(spark: SparkSession, rules=ALARM_RULES) -> DataFrame:
     """The rule set as a small table (one row per rule)."""
@@ -160,7 +158,7 @@ def alarm_states(values: DataFrame, rules: DataFrame, start: _dt.datetime = SPAN
     n = F.col("periods")
     n_true = F.lit(0)
     n_false = F.lit(0)
-    for k in range(MAX_PERIODS):
+    for k in range(rules.agg(F.max("periods")).first()[0] or 0):
         bk = F.col("breaching") if k == 0 else F.when(F.col("_idx") >= k, F.lag("breaching", k).over(order)).otherwise(_missing_value())
         counted = n > k
         n_true = n_true + F.when(counted & (bk == F.lit(True)), 1).otherwise(0)
@@ -178,7 +176,3 @@ def alarm_transitions(states: DataFrame) -> DataFrame:
         .filter(F.col("old_state") != F.col("new_state"))
         .withColumn("notify", F.col("new_state") == "ALARM")
     )
-
-
-def span_literal(value: _dt.datetime) -> Column:
-    return ts_literal(value)

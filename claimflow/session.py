@@ -3,6 +3,7 @@ folder jobs write intermediate and checkpoint data to."""
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -29,11 +30,14 @@ def build_session(master: str | None = None, app_name: str = "claimflow", shuffl
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir`` or the
-    context's checkpoint directory). When neither is set, as in a local run, a
-    fresh local folder is created and registered as the checkpoint folder."""
+    context's checkpoint directory). When neither is set, a local run gets a
+    fresh local folder; on a cluster, where executors don't share their disks,
+    that is an error."""
     sc = spark.sparkContext
     path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         path = tempfile.mkdtemp(prefix="claimflow-")
         sc.setCheckpointDir(path)
         path = sc.getCheckpointDir() or path
