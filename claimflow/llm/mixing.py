@@ -38,9 +38,8 @@ def repetition_rates(docs: DataFrame, weights: DataFrame, epochs: float = 1.0) -
     sizes = docs.groupBy("source").agg(F.sum(F.octet_length("text")).alias("bytes"))
     asked = weights.select(F.col("source").alias("asked"), F.greatest("weight", F.lit(0.0)).alias("weight"))
     both = sizes.join(asked, F.col("source").eqNullSafe(F.col("asked"))).where("bytes > 0 AND weight > 0")
-    total = both.agg(F.sum("weight").alias("weights")).crossJoin(sizes.agg(F.sum("bytes").alias("all_bytes")))
-    share = F.col("weight") / F.col("weights")
-    return both.crossJoin(F.broadcast(total)).select("source", (share * F.col("all_bytes") * epochs / F.col("bytes")).alias("rate"))
+    weight, total = both.agg(F.sum("weight")).first()[0] or 1.0, sizes.agg(F.sum("bytes")).first()[0] or 0
+    return both.select("source", (F.col("weight") / weight * total * epochs / F.col("bytes")).alias("rate"))
 
 
 def cumulative_poisson(rate: Column) -> Column:
