@@ -15,49 +15,40 @@ multiply the candidates. All bits are compared in the end.
 
 from __future__ import annotations
 
-import hashlib
 from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-BITS = 256
-#: Terms of one text whose votes are summed at once, and hashes that a task keeps at hand.
+BITS = 128
+#: Terms of one text whose votes are summed at once.
 AT_ONCE = 8192
-KEPT_TERMS = 200_000
 
 
-def fingerprint_of(text: str, known: dict[str, bytes]) -> bytes:
-    """The fingerprint of one text; all zero if it has no words. `known` keeps hashes of terms seen before."""
-    words = text.lower().split()
+def fingerprint_of(text: str) -> bytes:
+    """The fingerprint of one text; all zero if it has no words."""
+    words = text.lower().encode().split()
     terms = Counter(words)
-    terms.update(map(" ".join, zip(words, words[1:])))
+    terms.update(map(b" ".join, zip(words, words[1:])))
+    names, weights = list(terms), np.sqrt(np.fromiter(terms.values(), np.float32))
     votes = np.zeros(BITS, np.float64)
-    names, weights = list(terms), np.sqrt(np.fromiter(terms.values(), np.float64))
     for i in range(0, len(names), AT_ONCE):
-        hashes = []
-        for name in names[i : i + AT_ONCE]:
-            digest = known.get(name)
-            if digest is None:
-                digest = hashlib.blake2b(name.encode(), digest_size=BITS // 8).digest()
-                if len(known) < KEPT_TERMS:
-                    known[name] = digest
-            hashes.append(digest)
-        bits = np.unpackbits(np.frombuffer(b"".join(hashes), np.uint8).reshape(-1, BITS // 8), axis=1)
-        votes += weights[i : i + AT_ONCE].astype(np.float32) @ (bits.astype(np.float32) * 2 - 1)
-    return np.packbits(votes > 0).tobytes()
+        hashes = b"".join(map(xxhash.xxh3_128_digest, names[i : i + AT_ONCE]))
+        bits = np.unpackbits(np.frombuffer(hashes, np.uint8).reshape(-1, BITS // 8), axis=1)
+        votes += weights[i : i + AT_ONCE] @ bits.astype(np.float32)
+    return np.packbits(2 * votes > weights.sum(dtype=np.float64)).tobytes()
 
 
 @F.arrow_udf(T.BinaryType())
 def fingerprint(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """Fingerprint of each text. Null counts as empty."""
-    known: dict[str, bytes] = {}
     for texts in batches:
-        yield pa.array([fingerprint_of(t.as_py() or "", known) for t in texts], pa.binary())
+        yield pa.array([fingerprint_of(t.as_py() or "") for t in texts], pa.binary())
 
 
 def differing_bits(a: Column, b: Column) -> Column:
