@@ -12,12 +12,12 @@ import argparse
 import datetime as dt
 import inspect
 
-from claimflow.plans import claims, intake, jobs, monitoring, quality, validation
+from claimflow.plans import claims, intake, jobs, monitoring, quality, review, validation
 from claimflow.rules import DEFAULT_RUN_TS
 from claimflow.session import build_session
 from claimflow.sources.tables import read_table
 
-QUERY_MODULES = (claims, quality, validation, intake, monitoring)
+QUERY_MODULES = (claims, quality, validation, intake, monitoring, review)
 
 
 def available_queries() -> dict:

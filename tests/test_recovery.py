@@ -132,7 +132,7 @@ def test_lines_keep_their_numbers_when_files_are_cut_otherwise(spark):
     before = spark.conf.get("spark.sql.files.maxPartitionBytes")
     try:
         spark.conf.set("spark.sql.files.maxPartitionBytes", "7000")
-        found = scan_claims(spark, listing, root)
+        found = scan_claims(spark, listing, root, line_breaks=False)
         spark.conf.set("spark.sql.files.maxPartitionBytes", "9000")
         assert found.count() == 5000 and found.where("int(substring(claim_id, 4)) <> line_no").count() == 0
     finally:
