@@ -1,6 +1,7 @@
 """Command line: run the batch jobs or show a query.
 
     python -m claimflow etl --tables DIR --out DIR --run-id ID [--run-ts 2024-04-01T00:00:00+00:00]
+    python -m claimflow load --landing DIR --out DIR --run-id ID [--run-ts ...]
     python -m claimflow validate --tables DIR --out DIR [--run-ts ...]
     python -m claimflow intake --tables DIR --out DIR
     python -m claimflow query NAME --tables DIR [--limit 20] [--write DIR]
@@ -37,9 +38,12 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="claimflow")
     parser.add_argument("--master", default=None, help="Spark master (omit on a cluster)")
     sub = parser.add_subparsers(dest="command", required=True)
-    for name in ("etl", "validate", "intake"):
+    for name in ("etl", "load", "validate", "intake"):
         p = sub.add_parser(name)
-        p.add_argument("--tables", required=True, help="folder with the landed tables")
+        if name == "load":
+            p.add_argument("--landing", required=True, help="folder with landed claims files")
+        else:
+            p.add_argument("--tables", required=True, help="folder with the landed tables")
         p.add_argument("--out", required=True, help="output root")
         p.add_argument("--run-id", default="claims-etl-manual")
         p.add_argument("--run-ts", default=DEFAULT_RUN_TS.isoformat())
@@ -62,6 +66,9 @@ def main(argv: list[str] | None = None) -> None:
             df.show(args.limit, truncate=False)
         return
     run_ts = dt.datetime.fromisoformat(args.run_ts)
+    if args.command == "load":
+        jobs.load_landed_folder(spark, args.landing, args.out, args.run_id, run_ts).metrics.show(truncate=False)
+        return
     rows, files = read_table(spark, args.tables, "claim_rows"), read_table(spark, args.tables, "claim_files")
     if args.command == "etl":
         result = jobs.run_claims_etl(spark, rows, files, args.out, args.run_id, run_ts)
