@@ -25,6 +25,15 @@ CLEANED_COLUMNS = [
 ]
 
 
+def only_columns(rows: DataFrame, *columns: str) -> DataFrame:
+    """Lines with the named value columns; the others are null and aren't read.
+
+    De-duplicating whole rows needs all columns they have, so a query that uses
+    few of them drops the rest first. Copies of a line stay equal, and
+    every operator still finds its columns."""
+    return rows.select(*LINE_KEY, *[F.col(c) if c in columns else F.lit(None).cast("string").alias(c) for c in RAW_COLUMNS])
+
+
 def distinct_lines(rows: DataFrame) -> DataFrame:
     """One row per (source_file, line_no): a line delivered twice is one line.
 

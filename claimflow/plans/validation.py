@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimflow.operators import intake, validate
-from claimflow.rules import DEFAULT_AS_OF, DEFAULT_RUN_TS
+from claimflow.operators.clean import only_columns
+from claimflow.rules import DEFAULT_AS_OF, DEFAULT_RUN_TS, RAW_COLUMNS
 from claimflow.sources.tables import read_table
 
 
@@ -17,8 +18,10 @@ def _inputs(spark: SparkSession, tables_dir: str):
     return read_table(spark, tables_dir, "claim_rows"), read_table(spark, tables_dir, "claim_files")
 
 
-def _results(spark: SparkSession, tables_dir: str, as_of: _dt.date = DEFAULT_AS_OF, with_samples: bool = False) -> DataFrame:
+def _results(spark: SparkSession, tables_dir: str, as_of: _dt.date = DEFAULT_AS_OF, with_samples: bool = False, columns: tuple[str, ...] = RAW_COLUMNS) -> DataFrame:
+    """Validation results per file; those that need few of the lines' `columns` read only them."""
     rows, files = _inputs(spark, tables_dir)
+    rows = only_columns(rows, *columns)
     return validate.file_results(rows, files, as_of, with_samples=with_samples)
 
 
@@ -47,7 +50,7 @@ def file_issue_samples(spark: SparkSession, tables_dir: str, as_of: _dt.date = D
 
 def duplicate_claim_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (
-        _results(spark, tables_dir)
+        _results(spark, tables_dir, columns=("claim_id",))
         .filter(F.array_contains("actual_fields", "claim_id"))
         .select("source_file", "duplicate_rows")
     )
@@ -55,7 +58,7 @@ def duplicate_claim_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def invalid_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (
-        _results(spark, tables_dir)
+        _results(spark, tables_dir, columns=("status",))
         .filter(F.array_contains("actual_fields", "status"))
         .select("source_file", F.col("invalid_status_rows"))
     )
@@ -63,7 +66,7 @@ def invalid_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def high_amount_procedures(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (
-        _results(spark, tables_dir)
+        _results(spark, tables_dir, columns=("amount",))
         .filter(F.array_contains("actual_fields", "procedure_code") & F.array_contains("actual_fields", "amount"))
         .select("source_file", "high_amount_rows")
     )
