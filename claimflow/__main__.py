@@ -4,6 +4,7 @@
     python -m claimflow load --landing DIR --out DIR --run-id ID [--run-ts ...]
     python -m claimflow validate --tables DIR --out DIR [--run-ts ...]
     python -m claimflow intake --tables DIR --out DIR
+    python -m claimflow requests --tables DIR --out DIR [--run-ts ...]
     python -m claimflow query NAME --tables DIR [--limit 20] [--write DIR]
 """
 
@@ -13,12 +14,12 @@ import argparse
 import datetime as dt
 import inspect
 
-from claimflow.plans import claims, intake, jobs, monitoring, quality, review, validation
+from claimflow.plans import claims, curated, intake, jobs, monitoring, quality, review, validation, warehouse
 from claimflow.rules import DEFAULT_RUN_TS
 from claimflow.session import build_session
 from claimflow.sources.tables import read_table
 
-QUERY_MODULES = (claims, quality, validation, intake, monitoring, review)
+QUERY_MODULES = (claims, quality, validation, intake, monitoring, review, curated, warehouse)
 
 
 def available_queries() -> dict:
@@ -29,7 +30,7 @@ def available_queries() -> dict:
             params = list(inspect.signature(fn).parameters)
             if fn.__module__ == module.__name__ and not name.startswith("_") and params[:2] == ["spark", "tables_dir"]:
                 found[name] = fn
-    for name in ("gated_claims_load", "claims_upsert", "monthly_detail_extract"):
+    for name in ("gated_claims_load", "monthly_detail_extract"):
         found[name] = getattr(jobs, name)
     return found
 
@@ -38,7 +39,7 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="claimflow")
     parser.add_argument("--master", default=None, help="Spark master (omit on a cluster)")
     sub = parser.add_subparsers(dest="command", required=True)
-    for name in ("etl", "load", "validate", "intake"):
+    for name in ("etl", "load", "validate", "intake", "requests"):
         p = sub.add_parser(name)
         if name == "load":
             p.add_argument("--landing", required=True, help="folder with landed claims files")
@@ -75,6 +76,8 @@ def main(argv: list[str] | None = None) -> None:
         result.metrics.show(truncate=False)
     elif args.command == "validate":
         jobs.run_validation(spark, rows, files, args.out, run_ts).select("metadata.file_path", "summary.overall_status").show(truncate=False)
+    elif args.command == "requests":
+        jobs.run_validation_requests(spark, read_table(spark, args.tables, "validation_requests"), rows, files, args.out, run_ts).show(truncate=False)
     else:
         jobs.run_intake(spark, read_table(spark, args.tables, "arrival_events"), args.out).show(truncate=False)
 

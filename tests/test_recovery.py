@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from claimflow.functions.parsing import parse_cents, parse_exact_number
 from claimflow.operators import intake, metrics
 from claimflow.operators.rollups import approx_monthly_unique_patients
-from claimflow.plans import jobs
+from claimflow.plans import curated, jobs
 from claimflow.sources import sinks
 from claimflow.sources.files import scan_claims
 from claimflow.sources.tables import read_or_empty, read_table
@@ -32,13 +32,13 @@ def test_upsert_that_breaks_off_before_its_commit_loses_nothing(spark, monkeypat
     lines = raw_rows(spark, [{"source_file": f"claims/{k}.csv", "line_no": 1, "claim_id": f"CLM0000000{i}"} for i, k in enumerate("abc")])
     files = _files(spark, "claims/a.csv", "claims/b.csv", "claims/c.csv")
     store = tempfile.mkdtemp(prefix="curated-")
-    jobs.apply_claim_files(spark, lines, files.where("object_key = 'claims/a.csv'"), store)
+    curated.apply_claim_files(spark, lines, files.where("object_key = 'claims/a.csv'"), store)
     with monkeypatch.context() as broken:
         broken.setattr(F, "current_timestamp", lambda: 1 / 0)  # the commit record is the only place that needs it
         with pytest.raises(ZeroDivisionError):
-            jobs.apply_claim_files(spark, lines, files.where("object_key <= 'claims/b.csv'"), store)
-    jobs.apply_claim_files(spark, lines, files.where("object_key = 'claims/c.csv'"), store)
-    result = jobs.apply_claim_files(spark, lines, files, store)
+            curated.apply_claim_files(spark, lines, files.where("object_key <= 'claims/b.csv'"), store)
+    curated.apply_claim_files(spark, lines, files.where("object_key = 'claims/c.csv'"), store)
+    result = curated.apply_claim_files(spark, lines, files, store)
     assert sorted(row["claim_id"] for row in result.collect()) == ["CLM00000000", "CLM00000001", "CLM00000002"]
 
 
