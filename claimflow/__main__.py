@@ -68,7 +68,7 @@ def main(argv: list[str] | None = None) -> None:
         return
     run_ts = dt.datetime.fromisoformat(args.run_ts)
     if args.command == "load":
-        jobs.load_landed_folder(spark, args.landing, args.out, args.run_id, run_ts).metrics.show(truncate=False)
+        jobs.load_landed_folder(spark, args.landing, args.out, args.run_id, run_ts).show(truncate=False)
         return
     rows, files = read_table(spark, args.tables, "claim_rows"), read_table(spark, args.tables, "claim_files")
     if args.command == "etl":
