@@ -178,9 +178,13 @@ def with_language(docs: DataFrame, network: ByteNetwork | None) -> DataFrame:
 
 
 def drop_unidentified(docs: DataFrame) -> DataFrame:
-    """`docs` without those that have no text in any language: null, or no letter at all."""
-    found = predict_language(F.col("text"), learn_languages(docs))
-    return docs.where(found["lang_pred"] != UNKNOWN)
+    """`docs` without those that have no text in any language: null, or no letter at all.
+
+    Where no document is labelled, texts with a letter stay all the same."""
+    network = learn_languages(docs)
+    if network is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return docs.where(predict_language(F.col("text"), network)["lang_pred"] != UNKNOWN)
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -63,14 +63,15 @@ def mix(docs: DataFrame, weights: DataFrame, epochs: float = 1.0, seed: int = 7)
 
     Documents with null source form a source of their own. A source without text
     or weight contributes nothing. Rows that share a ``doc_id`` get equal counts.
+    A column of `docs` that already has the name ``copy`` is replaced.
     """
     rates = repetition_rates(docs, weights, epochs).select(
         F.col("source").alias("rate_source"), cumulative_poisson(F.col("rate")).alias("sums")
     )
     drawn = join_checked(docs, rates, docs["source"].eqNullSafe(rates["rate_source"]), "inner")
-    copies = F.size(F.filter("sums", lambda p: p <= hash_share(seed, docs["doc_id"])))
+    copies = F.size(F.filter(rates["sums"], lambda p: p <= hash_share(seed, docs["doc_id"])))
     kept = [docs[name] for name in docs.columns if name != "copy"]
-    copied = drawn.withColumn("copies", copies).where("copies > 0").select(*kept, F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
+    copied = drawn.where(copies > 0).select(*kept, F.explode(F.sequence(F.lit(1), copies)).alias("copy"))
     place = F.xxhash64(F.lit(seed + 1), "doc_id", "copy")
     return copied.repartition(place).sortWithinPartitions(place)
 

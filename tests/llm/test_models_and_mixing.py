@@ -8,7 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from claimflow.llm import language, licences, mixing, pii, quality
+from claimflow.llm import exact_dedup, language, licences, mixing, near_dedup, pii, quality
 from claimflow.llm.common import documents
 
 
@@ -142,3 +142,16 @@ def test_mix_reaches_the_weights(spark):
 def test_mix_of_sources_without_text(spark):
     docs = spark.createDataFrame([(1, None, "a"), (2, "", "a"), (3, "text", "b"), (None, "text", None)], "doc_id long, text string, source string")
     assert {row["source"] for row in mixing.mix(docs, mixing.flattened_weights(docs), epochs=20).collect()} == {"b", None}
+
+
+def test_extra_columns_with_names_used_inside(spark):
+    names = ["copies", "sums", "rate_source", "weight", "bytes", "rate", "digest", "keep_id", "print", "component_id", "id", "n", "a", "b", "lang_pred", "score", "held_out", "terms", "quality"]
+    rows = [(1, "one text that is here twice", "s"), (2, "one text that is here twice", "s"), (3, None, None), (None, "", "s")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").select("*", F.lit(None).cast("string").alias("lang"), *[F.lit(name).alias(name) for name in names])
+    assert [row["doc_id"] for row in exact_dedup.drop_repeats(docs).where("text > ''").collect()] == [2]
+    assert [row["doc_id"] for row in near_dedup.drop_near_copies(docs).where("text > ''").collect()] == [1]
+    assert language.drop_unidentified(docs).count() == 2
+    mixed = mixing.mix(docs, mixing.flattened_weights(docs), epochs=20)
+    assert mixed.columns == [*docs.columns, "copy"] and all(row[name] == name for row in mixed.collect() for name in names)
+    scored = language.with_language(docs, None).select("doc_id", quality.quality_score(F.col("text"), None).alias("own"), "score", "lang_pred")
+    assert {tuple(row)[1:] for row in scored.collect()} == {(0.5, 0.0, "und")}
