@@ -6,17 +6,21 @@ down where it has a 0. The fingerprint holds a 1 where the sum is positive. A te
 weighs the root of how often it occurs, so neither function words nor a repeated
 passage decide alone. Texts that share terms share most bits.
 
-**Search.** Fingerprints are cut into blocks, one more than the radius. Two that
-differ in at most that many bits agree on one block at least. So there is one table
-for each block, in which that block comes first, as the key, and candidates are the
-fingerprints with an equal key. Equal fingerprints are one entry, so copies don't
-multiply the candidates. All bits are compared in the end.
+**Search.** Fingerprints are cut into `BLOCKS` blocks, and the radius is dealt out
+over them. Two fingerprints within the radius differ in no more than its share in one
+block at least. So there is one table for each block, keyed by that block, in which a
+query looks up its own block and every variant with at most that many bits flipped.
+This misses nothing, and candidates agree on about 20 bits. Equal fingerprints are one
+entry, so copies don't multiply the candidates. All bits are compared in the end.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
+from itertools import combinations
+from operator import xor
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +32,8 @@ from pyspark.sql import types as T
 BITS = 128
 #: Terms of one text whose votes are summed at once.
 AT_ONCE = 8192
+#: Blocks that the search cuts a fingerprint into. With fewer, there are fewer candidates, but more variants to look up.
+BLOCKS = 6
 
 
 def fingerprint_of(text: str) -> bytes:
@@ -62,19 +68,38 @@ def likeness(a: Column, b: Column) -> Column:
     return F.greatest(F.lit(0.0), F.cos(F.lit(np.pi) * differing_bits(a, b) / BITS))
 
 
+def _long(bits: int) -> int:
+    """The signed number with the low 64 of these bits."""
+    return (bits + 2**63) % 2**64 - 2**63
+
+
 def near_fingerprints(queries: DataFrame, prints: DataFrame, radius: int) -> DataFrame:
     """All fingerprints of `prints` within `radius` bits of each of `queries`.
 
     Both have a column ``fingerprint``. The result has one row for each pair of
     different values: ``fingerprint, near, bits``. Equal ones have no row.
     """
-    bounds = [BITS // 8 * i // (radius + 1) for i in range(radius + 2)]
+    bounds = [BITS * i // BLOCKS for i in range(BLOCKS + 1)]
+    # Shares s with sum(s + 1) = radius + 1: a pair beyond every share differs in more bits than the radius.
+    shares = [(radius + BLOCKS - i) // BLOCKS - 1 for i in range(BLOCKS)]
+    blocks = [(range(low, high), share) for low, high, share in zip(bounds, bounds[1:], shares) if share >= 0]
+    masks = [(_long(sum(1 << bit for bit in block) >> 64), _long(sum(1 << bit for bit in block))) for block, _ in blocks]
+    flips = [[_long(reduce(xor, (1 << bit % 64 for bit in some), 0)) for n in range(share + 1) for some in combinations(block, n)] for block, share in blocks]
 
     def tables(side: DataFrame, name: str) -> DataFrame:
-        blocks = [F.substring("fingerprint", low + 1, high - low) for low, high in zip(bounds, bounds[1:])]
-        distinct = side.select("fingerprint").where("fingerprint IS NOT NULL").distinct()
-        return distinct.select(F.col("fingerprint").alias(name), F.posexplode(F.array(*blocks)).alias("table", "key"))
-
-    pairs = tables(queries, "fingerprint").join(tables(prints, "near"), ["table", "key"]).where("fingerprint <> near")
-    within = pairs.select("fingerprint", "near", differing_bits(F.col("fingerprint"), F.col("near")).alias("bits"))
-    return within.where(F.col("bits") <= radius).distinct()
+        word = lambda at: F.conv(F.hex(F.substring("fingerprint", at, 4)), 16, 10).cast("bigint")
+        halves = [F.shiftleft(word(at), 32).bitwiseOR(word(at + 4)).alias(f"{name}_{half}") for at, half in ((1, "high"), (9, "low"))]
+        distinct = side.select("fingerprint").where("fingerprint IS NOT NULL").distinct().select(*halves)
+        keys = [F.col(f"{name}_high").bitwiseAND(high).bitwiseOR(F.col(f"{name}_low").bitwiseAND(low)) for high, low in masks]
+        return distinct.select("*", F.posexplode(F.array(*keys)).alias("table", "key"))
+
+    variants = F.transform(F.get(F.lit(flips), F.col("table")), lambda flip: F.col("key").bitwiseXOR(flip))
+    asked = tables(queries, "own").select("own_high", "own_low", "table", F.explode(variants).alias("key"))
+    pairs = asked.join(tables(prints, "near"), ["table", "key"])
+    high, low = (F.col(f"own_{half}").bitwiseXOR(F.col(f"near_{half}")) for half in ("high", "low"))
+    differing = lambda masks: F.bit_count(high.bitwiseAND(masks[0])) + F.bit_count(low.bitwiseAND(masks[1]))
+    # A pair may meet in several tables; the first one has it.
+    first = F.coalesce(*(F.when(differing(mask) <= share, i) for i, (mask, (_, share)) in enumerate(zip(masks, blocks))))
+    whole = lambda name: F.unhex(F.concat(*(F.lpad(F.hex(f"{name}_{half}"), 16, "0") for half in ("high", "low"))))
+    within = pairs.where((F.col("table") == first) & differing((-1, -1)).between(1, radius))
+    return within.select(whole("own").alias("fingerprint"), whole("near").alias("near"), differing((-1, -1)).alias("bits"))

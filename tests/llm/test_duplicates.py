@@ -129,15 +129,16 @@ def test_fingerprint_search_finds_all_within_radius(spark):
     rng = random.Random(8)
     values = [rng.getrandbits(fingerprints.BITS) for _ in range(20)]
     for value in values[:]:
-        for flips in range(1, 7):
+        for flips in (*range(1, 7), 9, 11, 12, 13, 14):
             near = value
             for bit in rng.sample(range(fingerprints.BITS), flips):
                 near ^= 1 << bit
             values.append(near)
     size = fingerprints.BITS // 8
     prints = spark.createDataFrame([(v.to_bytes(size, "big"),) for v in values + values[:5]] + [(None,)], "fingerprint binary")
-    found = {(int.from_bytes(r[0], "big"), int.from_bytes(r[1], "big"), r[2]) for r in fingerprints.near_fingerprints(prints, prints, 3).collect()}
-    assert found == {(a, b, (a ^ b).bit_count()) for a in values for b in values if a != b and (a ^ b).bit_count() <= 3}
+    for radius in (3, 12):
+        found = sorted((int.from_bytes(r[0], "big"), int.from_bytes(r[1], "big"), r[2]) for r in fingerprints.near_fingerprints(prints, prints, radius).collect())
+        assert found == sorted((a, b, (a ^ b).bit_count()) for a in values for b in values if a != b and (a ^ b).bit_count() <= radius)
 
 
 def test_fingerprints_follow_shared_terms(spark):
