@@ -10,8 +10,11 @@ passage decide alone. Texts that share terms share most bits.
 over them. Two fingerprints within the radius differ in no more than its share in one
 block at least. So there is one table for each block, keyed by that block, in which a
 query looks up its own block and every variant with at most that many bits flipped.
-This misses nothing, and candidates agree on about 20 bits. Equal fingerprints are one
-entry, so copies don't multiply the candidates. All bits are compared in the end.
+This misses nothing, and candidates agree on about 20 bits. All bits are compared in
+the end.
+
+Documents with equal fingerprints form a class, named by its smallest doc_id. A class is
+one entry of the search, so copies don't multiply the candidates or the matches.
 """
 
 from __future__ import annotations
@@ -73,11 +76,16 @@ def _long(bits: int) -> int:
     return (bits + 2**63) % 2**64 - 2**63
 
 
-def near_fingerprints(queries: DataFrame, prints: DataFrame, radius: int) -> DataFrame:
-    """All fingerprints of `prints` within `radius` bits of each of `queries`.
+def equal_classes(docs: DataFrame) -> DataFrame:
+    """Classes of documents (``doc_id, fingerprint``) with equal fingerprints: ``fingerprint, class_id, members``."""
+    return docs.where("fingerprint IS NOT NULL").groupBy("fingerprint").agg(F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("members"))
+
+
+def near_classes(queries: DataFrame, classes: DataFrame, radius: int) -> DataFrame:
+    """All of `classes` (see `equal_classes`) within `radius` bits of each ``fingerprint`` of `queries`.
 
-    Both have a column ``fingerprint``. The result has one row for each pair of
-    different values: ``fingerprint, near, bits``. Equal ones have no row.
+    The result has one row for each different fingerprint and class: ``fingerprint,
+    class_id, members, bits``. The class with that very fingerprint has 0 bits.
     """
     bounds = [BITS * i // BLOCKS for i in range(BLOCKS + 1)]
     # Shares s with sum(s + 1) = radius + 1: a pair beyond every share differs in more bits than the radius.
@@ -86,20 +94,19 @@ def near_fingerprints(queries: DataFrame, prints: DataFrame, radius: int) -> Dat
     masks = [(_long(sum(1 << bit for bit in block) >> 64), _long(sum(1 << bit for bit in block))) for block, _ in blocks]
     flips = [[_long(reduce(xor, (1 << bit % 64 for bit in some), 0)) for n in range(share + 1) for some in combinations(block, n)] for block, share in blocks]
 
-    def tables(side: DataFrame, name: str) -> DataFrame:
+    def tables(side: DataFrame, name: str, *carried: str) -> DataFrame:
         word = lambda at: F.conv(F.hex(F.substring("fingerprint", at, 4)), 16, 10).cast("bigint")
         halves = [F.shiftleft(word(at), 32).bitwiseOR(word(at + 4)).alias(f"{name}_{half}") for at, half in ((1, "high"), (9, "low"))]
-        distinct = side.select("fingerprint").where("fingerprint IS NOT NULL").distinct().select(*halves)
         keys = [F.col(f"{name}_high").bitwiseAND(high).bitwiseOR(F.col(f"{name}_low").bitwiseAND(low)) for high, low in masks]
-        return distinct.select("*", F.posexplode(F.array(*keys)).alias("table", "key"))
+        return side.select(*halves, *carried).select("*", F.posexplode(F.array(*keys)).alias("table", "key"))
 
     variants = F.transform(F.get(F.lit(flips), F.col("table")), lambda flip: F.col("key").bitwiseXOR(flip))
-    asked = tables(queries, "own").select("own_high", "own_low", "table", F.explode(variants).alias("key"))
-    pairs = asked.join(tables(prints, "near"), ["table", "key"])
+    asked = tables(queries.select("fingerprint").where("fingerprint IS NOT NULL").distinct(), "own").select("own_high", "own_low", "table", F.explode(variants).alias("key"))
+    pairs = asked.join(tables(classes, "near", "class_id", "members"), ["table", "key"])
     high, low = (F.col(f"own_{half}").bitwiseXOR(F.col(f"near_{half}")) for half in ("high", "low"))
     differing = lambda masks: F.bit_count(high.bitwiseAND(masks[0])) + F.bit_count(low.bitwiseAND(masks[1]))
     # A pair may meet in several tables; the first one has it.
     first = F.coalesce(*(F.when(differing(mask) <= share, i) for i, (mask, (_, share)) in enumerate(zip(masks, blocks))))
-    whole = lambda name: F.unhex(F.concat(*(F.lpad(F.hex(f"{name}_{half}"), 16, "0") for half in ("high", "low"))))
-    within = pairs.where((F.col("table") == first) & differing((-1, -1)).between(1, radius))
-    return within.select(whole("own").alias("fingerprint"), whole("near").alias("near"), differing((-1, -1)).alias("bits"))
+    within = pairs.where((F.col("table") == first) & (differing((-1, -1)) <= radius))
+    own = F.unhex(F.concat(*(F.lpad(F.hex(f"own_{half}"), 16, "0") for half in ("high", "low"))))
+    return within.select(own.alias("fingerprint"), "class_id", "members", differing((-1, -1)).alias("bits"))

@@ -135,10 +135,12 @@ def test_fingerprint_search_finds_all_within_radius(spark):
                 near ^= 1 << bit
             values.append(near)
     size = fingerprints.BITS // 8
-    prints = spark.createDataFrame([(v.to_bytes(size, "big"),) for v in values + values[:5]] + [(None,)], "fingerprint binary")
+    rows = [(i, v.to_bytes(size, "big")) for i, v in enumerate(values + values[:5])] + [(-1, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, fingerprint binary")
+    classes = fingerprints.equal_classes(docs)
     for radius in (3, 12):
-        found = sorted((int.from_bytes(r[0], "big"), int.from_bytes(r[1], "big"), r[2]) for r in fingerprints.near_fingerprints(prints, prints, radius).collect())
-        assert found == sorted((a, b, (a ^ b).bit_count()) for a in values for b in values if a != b and (a ^ b).bit_count() <= radius)
+        found = sorted((int.from_bytes(r[0], "big"), *r[1:]) for r in fingerprints.near_classes(docs, classes, radius).collect())
+        assert found == sorted((a, i, 1 + (i < 5), (a ^ b).bit_count()) for a in values for i, b in enumerate(values) if (a ^ b).bit_count() <= radius)
 
 
 def test_fingerprints_follow_shared_terms(spark):
