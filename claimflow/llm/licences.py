@@ -6,6 +6,10 @@ bigrams. A template can only reach the threshold for passages of about its own
 size, so size bounds rule out templates before anything is compared, and a
 passage with too few words that occur in any template is dropped as a whole.
 
+Notices also stand within prose, or run over line breaks beside other words. So
+each template is also compared with the words at every place that it may begin at.
+An alike place has at least one of a few bigrams of the template, which show where.
+
 The templates are a fixed list, so they are constants of the expression. All work
 happens within a row: nothing is shuffled, and a long document only takes longer.
 """
@@ -23,11 +27,11 @@ from claimflow.llm.common import documents
 #: Usual notices by SPDX identifier.
 TEMPLATES = {
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0.", "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License."],
-    "MIT": ["Released under the MIT License.", "Licensed under the MIT License.", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the Software), to deal in the Software without restriction."],
+    "MIT": ["Released under the MIT License.", "Licensed under the MIT License.", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the Software), to deal in the Software without restriction.", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the Software), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:"],
     "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3.", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."],
-    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2."],
-    "LGPL-3.0": ["This work is licensed under the GNU Lesser General Public License, version 3."],
-    "AGPL-3.0": ["This work is licensed under the GNU Affero General Public License, version 3."],
+    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2.", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."],
+    "LGPL-3.0": ["This work is licensed under the GNU Lesser General Public License, version 3.", "This version of the GNU Lesser General Public License incorporates the terms and conditions of version 3 of the GNU General Public License, supplemented by the additional permissions listed below."],
+    "AGPL-3.0": ["This work is licensed under the GNU Affero General Public License, version 3.", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."],
     "BSD-3-Clause": ["Licensed under the BSD 3-Clause License.", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met."],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
     "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
@@ -80,14 +84,64 @@ def licence_notices(text: Column, templates: dict[str, list[str]] = TEMPLATES, l
     return F.flatten(F.transform(paired, lambda p: compare(p["bigrams"], p["passage"])))
 
 
+def notices_in_prose(text: Column, templates: dict[str, list[str]] = TEMPLATES, likeness: float = LIKENESS) -> Column:
+    """Notices at any place of a text, also across lines: array of (licence, likeness, passage).
+
+    A passage has as many words as its template. Of passages that overlap, the most
+    alike one counts, and of equally alike ones the longest.
+    """
+    known = [(name, word_bigrams(one)) for name, notices in templates.items() for one in notices]
+    places: dict[str, list[tuple[int, int]]] = {}
+    for i, (_, bigrams) in enumerate(known):
+        # An alike passage lacks fewer bigrams than these; long ones are rare in other texts.
+        for pair in sorted(set(bigrams), key=lambda pair: (-len(pair), pair))[: int((1 - likeness) * 2 * len(bigrams) + 1e-9) + 1]:
+            places.setdefault(pair, []).extend((i, at) for at, other in enumerate(bigrams) if other == pair)
+    by_letter: dict[str, list[str]] = {}
+    for pair in sorted(places):
+        by_letter.setdefault(pair[0], []).append(pair[1:].replace(" ", WORD_BREAK))
+    hint = r"(?i)(?<![\p{L}\p{N}])(?:" + "|".join(f"{letter}(?:{'|'.join(rest)})" for letter, rest in by_letter.items()) + r")(?![\p{L}\p{N}])"
+
+    names, sizes, bigrams = F.lit([name for name, _ in known]), F.lit([len(pairs) for _, pairs in known]), F.lit([pairs for _, pairs in known])
+    begins = F.create_map(*(F.lit(one) for pair, found in places.items() for one in (pair, [i * 1000 + at for i, at in found])))
+    once = lambda value, use: F.transform(F.array(value), use)[0]
+
+    def search(pieces: Column, pairs: Column) -> Column:
+        hits = F.filter(F.transform(pairs, lambda pair, at: F.struct(pair.alias("pair"), at.alias("at"))), lambda hit: hit["pair"].isin(list(places)))
+        starts = F.flatten(F.transform(hits, lambda hit: F.transform(begins[hit["pair"]], lambda b: F.struct(F.floor(b / 1000).cast("int").alias("template"), F.greatest(hit["at"] - b % 1000, F.lit(0)).alias("start")))))
+
+        def compare(one: Column) -> Column:
+            size = F.get(sizes, one["template"])
+            window = F.slice(pairs, one["start"] + 1, size)
+            dice = F.round(2 * F.size(F.array_intersect(window, F.get(bigrams, one["template"]))) / (F.size(window) + size), 6)
+            return F.struct((-dice).alias("order"), (-size).alias("size"), one["start"].alias("start"), F.get(names, one["template"]).alias("licence"))
+
+        alike = F.filter(F.transform(F.array_distinct(starts), compare), lambda one: -one["order"] >= likeness)
+        none = F.array().cast("array<struct<order:double,size:int,start:int,licence:string>>")
+        # A passage has one word more than bigrams.
+        apart = lambda a, b: (a["start"] > b["start"] - b["size"]) | (b["start"] > a["start"] - a["size"])
+        best = F.aggregate(F.array_sort(alike), none, lambda kept, one: F.when(F.forall(kept, lambda other: apart(one, other)), F.array_append(kept, one)).otherwise(kept))
+        passage = lambda one: F.regexp_replace(F.array_join(F.slice(pieces, one["start"] + 1, 1 - one["size"]), ""), r"\s+$", "")
+        return F.transform(best, lambda one: F.struct(one["licence"].alias("licence"), (-one["order"]).alias("likeness"), passage(one).alias("passage")))
+
+    pieces = F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+[^\p{L}\p{N}]*"), F.lit(0))
+    words = lambda cut: F.transform(cut, lambda piece: F.lower(F.regexp_replace(piece, WORD_BREAK, "")))
+    found = once(pieces, lambda cut: once(words(cut), lambda own: once(_pairs(own), lambda pairs: search(cut, pairs))))
+    return F.when(text.rlike(hint), found).otherwise(F.array())
+
+
 def _pairs(words: Column) -> Column:
     count = F.greatest(F.size(words) - 1, F.lit(0))
     return F.zip_with(F.slice(words, 1, count), F.slice(words, 2, count), lambda a, b: F.concat_ws(" ", a, b))
 
 
 def with_licences(docs: DataFrame, **options) -> DataFrame:
-    """`docs` with column ``notices`` (replacing any of that name)."""
-    return docs.withColumn("notices", F.coalesce(licence_notices(F.col("text"), **options), F.array()))
+    """`docs` with column ``notices`` (replacing any of that name): lines and paragraphs that are notices, and those in prose.
+
+    What prose has is only added where no line or paragraph gives the same notice.
+    """
+    text = F.coalesce("text", F.lit(""))
+    own = docs.withColumn("notices", licence_notices(text, **options))
+    return own.withColumn("notices", F.concat("notices", F.filter(notices_in_prose(text, **options), lambda one: ~F.array_contains("notices", one))))
 
 
 def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:

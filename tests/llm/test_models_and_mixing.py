@@ -62,11 +62,27 @@ def test_licences_against_brute_force(spark):
             lines.append(rng.choice([" ".join(words), " ".join(words[:cut]) + "\n" + " ".join(words[cut:]), "The rest is prose, under the sun.", ""]))
         texts.append("\n".join(lines).upper() if rng.random() < 0.2 else "\n".join(lines))
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    for row in licences.with_licences(docs).collect():
+    for row in licences.with_licences(docs.withColumn("alone", licences.licence_notices(F.coalesce("text", F.lit(""))))).collect():
         text = row["text"] or ""
         passages = text.split("\n") + [p for p in re.split(r"\n\s*\n", text) if re.search(r"\S\s*\n\s*\S", p)]
         wanted = [(name, dice(p, one), p) for p in passages for name, one in notices if dice(p, one) >= licences.LIKENESS]
-        assert sorted(map(tuple, row["notices"])) == sorted(wanted), repr(text)
+        assert sorted(map(tuple, row["alone"])) == sorted(wanted), repr(text)
+        assert row["notices"][: len(wanted)] == row["alone"], repr(text)
+
+
+def test_licences_beside_other_words(spark):
+    permission = max(licences.TEMPLATES["MIT"], key=len)
+    rows = [
+        ("Copyright 2024 Acme. All rights reserved.", ["all-rights-reserved"], "All rights reserved."),
+        ("Copyright (c) 2024 Acme. Released under the MIT License.", ["MIT"], "Released under the MIT License."),
+        ("Our tool is good. It is released\nunder the MIT\nLicense. Try it " + "again and " * 50, ["MIT"], "released\nunder the MIT\nLicense."),
+        ("Some code. " + permission.replace(" copy ", " new copy ") + " And more prose follows here. " * 9, ["MIT"], None),
+        ("The program is free. All the rights are reserved for the poor.", [], None),
+    ]
+    docs = spark.createDataFrame([(i, text) for i, (text, *_) in enumerate(rows)], "doc_id long, text string")
+    for row, (text, names, passage) in zip(licences.with_licences(docs).orderBy("doc_id").collect(), rows):
+        assert sorted({notice["licence"] for notice in row["notices"]}) == names, text
+        assert passage is None or passage in [notice["passage"] for notice in row["notices"]], text
 
 
 def luhn(digits):
