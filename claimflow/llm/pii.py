@@ -39,7 +39,7 @@ KINDS = ("email", "ip", "card", "phone")
 #: What the generators propose, by kind.
 LOOSE = {
     "email": r"(?i)\b[a-z0-9._%+-]{1,64}+\s?(?:\(at\)|\[at\]|\bat\b|@)\s?[a-z0-9-]{1,63}(?:\s?(?:\(dot\)|\[dot\]|\bdot\b|\.)\s?[a-z0-9-]{1,63}){1,4}",
-    "phone": r"(?<![0-9.+-])\(?[0-9]{2,5}\)?(?:[\x20./-]{1,2}[0-9]{2,6}){1,4}(?![0-9])",
+    "phone": r"(?<![0-9.+-])(?:[0-9]{7,15}|\(?[0-9]{1,5}(?:(?:\)[\x20./-]{0,2}|[\x20./-]{1,2}\(?)[0-9]{2,6}){1,4})(?![0-9])",
 }
 BEFORE = 24
 CONTEXT = r"(?i)\b(?:phone|tel|telephone|mobile|cell|fax|call|text|ring|whatsapp|e-?mail|mail|write|contact|reach)\b"
@@ -48,7 +48,9 @@ OTHER_CONTEXT = r"(?i)\b(?:order|invoice|version|page|pages|isbn|no|part|ref|ite
 #: Made-up phrases, by kind and whether they hold personal data. # is a random digit, @ a random letter.
 EXAMPLES = [
     ("phone", 1, ["call ###-###-####", "phone: (###) ###-####", "tel ### ### ####", "my mobile is 0### ######", "text me at ###.###.####", "contact ###-####", "fax (0##) #### ####", "reach her on ## ## ## ## ##"]),
+    ("phone", 1, ["call 1-###-###-####", "phone 1 (###) ###-####", "contact (###)###-####", "tel ##########", "my mobile is 0##########", "text #######"]),
     ("phone", 0, ["order ###-###-####", "between 19##-20##", "isbn 978-#-##-######-#", "invoice ####-##", "on 20##-##-##", "version ##.##.##", "pages ###-###", "a total of ## ### ###", "score ##-##", "part no ###-####", "the ### ### of", "figures ##.## ##.##"]),
+    ("phone", 0, ["order ##########", "invoice 1-###-###-####", "item (###)###-####", "a total of #######", "ref ############", "account ##########", "on #-##-20##", "about #.##", "score #-##", "call # ### times", "contact #.## percent"]),
     ("email", 1, ["mail @@@@@ at @@@@@@ dot com", "write to @@@.@@@@(at)@@@@@.org", "e-mail @@@@@ [at] @@@@ [dot] net", "contact @@@@@## (at) @@@@@@ (dot) com", "reach me: @@@@ at @@@@@.com"]),
     ("email", 0, ["we meet at @@@@@.", "look at @@@@@ dot @@@@", "sits at @@@@ . @@@@@@", "stays at @@@.@@@", "the @@@@ at @@@@@@. @@@@"]),
 ]

@@ -123,6 +123,8 @@ def test_fixed_formats_against_brute_force(spark, judge):
 def test_learned_spans(spark, judge):
     #: Made-up sentences with loosely written contact data, and others that only look like it.
     rows = [("please call 555-013-4477 today", "555-013-4477"), ("write to jo at example dot org", "jo at example dot org"), ("order 555-013-4477 today", None), ("we meet at noon. Then we go", None), ("from 1914-1918", None)]
+    rows += [(f"please call {number} today", number) for number in ("1-800-555-0199", "5550134477", "(415)555-1234", "1 (415) 555-1234")]
+    rows += [("order 5550134477 today", None), ("order 1-800-555-0199 today", None), ("about 3.14 of them", None)]
     docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(rows)], "doc_id long, text string")
     for row, (text, wanted) in zip(pii.with_personal_data(docs, judge).orderBy("doc_id").collect(), rows):
         found = [text[span["start"] : span["end"]] for span in row["spans"]]
