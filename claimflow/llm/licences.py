@@ -32,11 +32,12 @@ TEMPLATES = {
     "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2.", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."],
     "LGPL-3.0": ["This work is licensed under the GNU Lesser General Public License, version 3.", "This version of the GNU Lesser General Public License incorporates the terms and conditions of version 3 of the GNU General Public License, supplemented by the additional permissions listed below."],
     "AGPL-3.0": ["This work is licensed under the GNU Affero General Public License, version 3.", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."],
-    "BSD-3-Clause": ["Licensed under the BSD 3-Clause License.", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met."],
+    "BSD-2-Clause": ["Licensed under the BSD 2-Clause License.", "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.", "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."],
+    "BSD-3-Clause": ["Licensed under the BSD 3-Clause License.", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met."],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
+    "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License.", "By exercising the Licensed Rights (defined below), You accept and agree to be bound by the terms and conditions of this Creative Commons Attribution 4.0 International Public License."],
+    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", "By exercising the Licensed Rights (defined below), You accept and agree to be bound by the terms and conditions of this Creative Commons Attribution-ShareAlike 4.0 International Public License."],
+    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.", "By exercising the Licensed Rights (defined below), You accept and agree to be bound by the terms and conditions of this Creative Commons Attribution-NonCommercial 4.0 International Public License."],
     "all-rights-reserved": ["All rights reserved."],
 }
 #: Least Dice coefficient of a notice.
@@ -102,12 +103,13 @@ def notices_in_prose(text: Column, templates: dict[str, list[str]] = TEMPLATES,
     hint = r"(?i)(?<![\p{L}\p{N}])(?:" + "|".join(f"{letter}(?:{'|'.join(rest)})" for letter, rest in by_letter.items()) + r")(?![\p{L}\p{N}])"
 
     names, sizes, bigrams = F.lit([name for name, _ in known]), F.lit([len(pairs) for _, pairs in known]), F.lit([pairs for _, pairs in known])
-    begins = F.create_map(*(F.lit(one) for pair, found in places.items() for one in (pair, [i * 1000 + at for i, at in found])))
+    place = lambda i, at: F.struct(F.lit(i).alias("template"), F.lit(at).alias("at"))
+    begins = F.create_map(*(one for pair, found in places.items() for one in (F.lit(pair), F.array(*(place(*f) for f in found)))))
     once = lambda value, use: F.transform(F.array(value), use)[0]
 
     def search(pieces: Column, pairs: Column) -> Column:
         hits = F.filter(F.transform(pairs, lambda pair, at: F.struct(pair.alias("pair"), at.alias("at"))), lambda hit: hit["pair"].isin(list(places)))
-        starts = F.flatten(F.transform(hits, lambda hit: F.transform(begins[hit["pair"]], lambda b: F.struct(F.floor(b / 1000).cast("int").alias("template"), F.greatest(hit["at"] - b % 1000, F.lit(0)).alias("start")))))
+        starts = F.flatten(F.transform(hits, lambda hit: F.transform(begins[hit["pair"]], lambda b: F.struct(b["template"].alias("template"), F.greatest(hit["at"] - b["at"], F.lit(0)).alias("start")))))
 
         def compare(one: Column) -> Column:
             size = F.get(sizes, one["template"])
@@ -137,11 +139,14 @@ def _pairs(words: Column) -> Column:
 def with_licences(docs: DataFrame, **options) -> DataFrame:
     """`docs` with column ``notices`` (replacing any of that name): lines and paragraphs that are notices, and those in prose.
 
-    What prose has is only added where no line or paragraph gives the same notice.
+    What prose has is only added where no line or paragraph with it, or within it, is a
+    notice of the same licence.
     """
     text = F.coalesce("text", F.lit(""))
     own = docs.withColumn("notices", licence_notices(text, **options))
-    return own.withColumn("notices", F.concat("notices", F.filter(notices_in_prose(text, **options), lambda one: ~F.array_contains("notices", one))))
+    within = lambda a, b: a["passage"].contains(b["passage"]) | b["passage"].contains(a["passage"])
+    known = lambda one: F.exists("notices", lambda other: (other["licence"] == one["licence"]) & within(other, one))
+    return own.withColumn("notices", F.concat("notices", F.filter(notices_in_prose(text, **options), lambda one: ~known(one))))
 
 
 def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
