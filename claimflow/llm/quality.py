@@ -1,9 +1,9 @@
 """Quality scores by nearest-neighbour voting among labelled documents.
 
-A document is described by how its words look, not by which words they are: the
-shape of each word (case, digits, attached signs), how long it is, and how often
-the text repeats it. The counts of these terms are weighted by how rare a term
-is, and reduced to a few latent dimensions by singular value decomposition.
+A document is described by its words, by how they look (case, digits, attached
+signs), how long they are, and how often the text repeats them. The counts of
+these terms are weighted by how rare a term is, and reduced to a few latent
+dimensions by singular value decomposition.
 
 The labelled documents are a bounded sample, so their vectors fit in every task.
 Each document is compared with all of them by exact cosine products, block by
@@ -28,25 +28,33 @@ from claimflow.llm.common import documents, hash_share, held_out
 
 #: Labelled documents of each label that may vote, at most about.
 SAMPLE = 2000
-TERMS = 1024
+#: Terms for the look of words, and for the words themselves; a hash picks one.
+LOOKS = 1024
+WORDS = 1024
+TERMS = LOOKS + WORDS
 DIMENSIONS = 48
 NEIGHBOURS = 25
 #: Documents compared with the labelled ones at once.
 AT_ONCE = 256
 GOOD = 0.7
+#: Longer words, as in scripts without spaces, count in pieces of so many characters.
+PIECE = 64
 
 _SHAPES = ((re.compile(r"[^\W\d_]+"), lambda m: "X" if m[0].isupper() else "Xx" if m[0][0].isupper() else "x"), (re.compile(r"\d+"), "9"))
 
 
-def word_terms(word: str) -> tuple[int, int]:
-    """The numbers of the terms for a word's shape and its length."""
-    shape = word[:64]
-    for pattern, by in _SHAPES:
-        shape = pattern.sub(by, shape)
-    return zlib.crc32(shape.encode()) % TERMS, zlib.crc32(b"length %d" % math.log2(len(word) + 1)) % TERMS
+def word_terms(word: str) -> tuple[int, ...]:
+    """The numbers of the terms for a word's length, and for the shape and letters of each of its pieces."""
+    terms = [zlib.crc32(b"length %d" % math.log2(len(word) + 1)) % LOOKS]
+    for i in range(0, len(word), PIECE):
+        shape = piece = word[i : i + PIECE]
+        for pattern, by in _SHAPES:
+            shape = pattern.sub(by, shape)
+        terms += (zlib.crc32(shape.encode()) % LOOKS, LOOKS + zlib.crc32(piece.lower().encode()) % WORDS)
+    return tuple(terms)
 
 
-def term_counts(text: str, known: dict[str, tuple[int, int]]) -> np.ndarray:
+def term_counts(text: str, known: dict[str, tuple[int, ...]]) -> np.ndarray:
     """Shares of a text's words with each term, on a root scale; `known` keeps the terms of words seen before."""
     words = Counter(text.split())
     total = sum(words.values())
@@ -58,13 +66,13 @@ def term_counts(text: str, known: dict[str, tuple[int, int]]) -> np.ndarray:
                 known.clear()
             own = known[word] = word_terms(word)
         terms += own
-        counts += (count, count)
+        counts += (count,) * len(own)
     repeats = Counter()
     for count in words.values():
         repeats[int(4 * math.log10(1000 * count / (total + 10) + 1))] += count
-    terms += [zlib.crc32(b"repeated %d" % bucket) % TERMS for bucket in repeats]
+    terms += [zlib.crc32(b"repeated %d" % bucket) % LOOKS for bucket in repeats]
     counts += repeats.values()
-    terms.append(zlib.crc32(b"words %d" % math.log2(total + 1)) % TERMS)
+    terms.append(zlib.crc32(b"words %d" % math.log2(total + 1)) % LOOKS)
     counts.append(max(total, 1) / 10)
     return np.sqrt(np.bincount(terms, counts, TERMS) / max(total, 1)).astype(np.float32)
 
@@ -116,7 +124,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> V
 
     @F.arrow_udf("binary")
     def terms(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known: dict[str, tuple[int, int]] = {}
+        known: dict[str, tuple[int, ...]] = {}
         for texts in batches:
             yield pa.array([term_counts(t.as_py() or "", known).tobytes() for t in texts], pa.binary())
 
@@ -133,7 +141,7 @@ def quality_score(text: Column, voters: Voters | None) -> Column:
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known: dict[str, tuple[int, int]] = {}
+        known: dict[str, tuple[int, ...]] = {}
         for texts in batches:
             scores = [np.full(len(texts), 0.5) if voters is None else np.zeros(0)]
             for i in range(0, len(texts) if voters else 0, AT_ONCE):
