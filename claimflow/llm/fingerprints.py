@@ -102,7 +102,8 @@ def near_classes(queries: DataFrame, classes: DataFrame, radius: int) -> DataFra
 
     variants = F.transform(F.get(F.lit(flips), F.col("table")), lambda flip: F.col("key").bitwiseXOR(flip))
     asked = tables(queries.select("fingerprint").where("fingerprint IS NOT NULL").distinct(), "own").select("own_high", "own_low", "table", F.explode(variants).alias("key"))
-    pairs = asked.join(tables(classes, "near", "class_id", "members"), ["table", "key"])
+    # The lookup keys grow with the queries, and the planner can't tell by how much, so they must not be broadcast.
+    pairs = asked.hint("merge").join(tables(classes, "near", "class_id", "members"), ["table", "key"])
     high, low = (F.col(f"own_{half}").bitwiseXOR(F.col(f"near_{half}")) for half in ("high", "low"))
     differing = lambda masks: F.bit_count(high.bitwiseAND(masks[0])) + F.bit_count(low.bitwiseAND(masks[1]))
     # A pair may meet in several tables; the first one has it.
