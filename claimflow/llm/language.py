@@ -180,11 +180,14 @@ def with_language(docs: DataFrame, network: ByteNetwork | None) -> DataFrame:
 def drop_unidentified(docs: DataFrame) -> DataFrame:
     """`docs` without those that have no text in any language: null, or no letter at all.
 
-    Where no document is labelled, texts with a letter stay all the same."""
+    Documents without a language get the predicted one. Where no document is labelled,
+    texts with a letter stay all the same, without a language."""
     network = learn_languages(docs)
     if network is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return docs.where(predict_language(F.col("text"), network)["lang_pred"] != UNKNOWN)
+    found = docs.select("*", F.struct(predict_language(F.col("text"), network)["lang_pred"].alias("lang")).alias("_found"))
+    known = found.where(F.col("_found.lang") != UNKNOWN)
+    return known.select(*(F.coalesce(docs[c], F.col("_found.lang")).alias(c) if c == "lang" else docs[c] for c in docs.columns))
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -35,6 +36,26 @@ def test_quality_of_held_out_documents(spark, sf01):
     assert rows > 50 and right / rows > 0.95
 
 
+def test_quality_terms_cover_long_words():
+    word = "漢" * 200 + "!" * 70
+    assert len(quality.word_terms(word)) == 11 and quality.word_terms(word) != quality.word_terms("漢" * 270)
+
+
+def test_quality_votes_against_brute_force():
+    """Made-up texts of two kinds that differ in their words alone."""
+    rng = random.Random(2)
+    kinds = [[f"{a}{b}" for a in "abcd" for b in letters] for letters in ("ee", "oo")]
+    texts = [" ".join(rng.choices(kinds[i % 2] + ["the"], k=40)) for i in range(300)]
+    counts = np.stack([quality.term_counts(text, {}) for text in texts])
+    voters = quality.Voters.of(counts[:200], np.arange(200) % 2)
+    places = voters.place(counts)
+    for row, score in zip(places[200:], voters.score(counts[200:])):
+        near = sorted(((float(row @ voter), i % 2) for i, voter in enumerate(places[:200])), reverse=True)[: quality.NEIGHBOURS]
+        votes = [max(cosine, 1e-3) ** 16 for cosine, _ in near]
+        assert score == pytest.approx(sum(vote for vote, (_, good) in zip(votes, near) if good) / sum(votes), abs=1e-3)
+    assert ((voters.score(counts[200:]) > 0.5) == np.arange(100) % 2).mean() > 0.95
+
+
 def test_quality_of_odd_texts(spark, odd):
     docs, labels = documents(spark, odd), spark.read.parquet(f"{odd}/labels.parquet")
     texts = spark.createDataFrame([(1, None), (2, ""), (3, "word " * 50_000), (4, "\0 ß")], "doc_id long, text string")
@@ -70,6 +91,19 @@ def test_licences_against_brute_force(spark):
         assert row["notices"][: len(wanted)] == row["alone"], repr(text)
 
 
+def test_one_notice_is_found_once(spark):
+    rows = spark.createDataFrame([("This is released under the MIT License.",), ("one " * 50 + "\nThis is released under the MIT License.\n" + "two " * 50,)], "text string")
+    assert [[one["licence"] for one in row["notices"]] for row in licences.with_licences(rows).collect()] == [["MIT"], ["MIT"]]
+
+
+def test_long_templates(spark):
+    """A made-up licence of 1,500 words, of which only the latter half stands in the text."""
+    words = [f"term{i}" for i in range(1500)]
+    text = "so " + " ".join(["x"] * 300 + words[300:]) + " and on"
+    found = spark.createDataFrame([(text,)], "text string").select(F.explode(licences.notices_in_prose(F.col("text"), {"short": ["All rights reserved."], "long": [" ".join(words)]}, 0.7))).collect()
+    assert [row[0]["licence"] for row in found] == ["long"]
+
+
 def test_licences_beside_other_words(spark):
     permission = max(licences.TEMPLATES["MIT"], key=len)
     rows = [

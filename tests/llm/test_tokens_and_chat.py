@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 
+import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -28,13 +29,13 @@ def test_ids_equal_the_merges(ranks, library):
     encoder, rng = bpe.Encoder(ranks), random.Random(3)
     for _ in range(3000):
         text = "".join(rng.choices(PARTS, k=rng.randint(0, 30)))
-        assert list(encoder.encode(text)) == library.encode_ordinary(text), repr(text)
+        assert np.frombuffer(encoder.encode(text), np.int32).tolist() == library.encode_ordinary(text), repr(text)
 
 
 def test_long_runs_without_a_break(ranks, library):
     encoder = bpe.Encoder(ranks)
     for text in ("x" * 30_000, " " * 30_000, "漢字" * 5_000, "".join(random.Random(1).choices("abcdetio", k=30_000))):
-        ids = list(encoder.encode(text))
+        ids = np.frombuffer(encoder.encode(text), np.int32).tolist()
         assert ids == library.encode_ordinary(text)
 
 
