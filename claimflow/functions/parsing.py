@@ -60,6 +60,18 @@ def parse_exact_number(c: str | Column) -> Column:
     return F.when((value == 0) & t.rlike("[1-9]"), F.when(t.startswith("-"), -least).otherwise(least)).otherwise(value)
 
 
+def exceeds_cents(amount: Column) -> Column:
+    """True where `parse_cents` gave the largest or smallest value in place of a longer number."""
+    return F.abs(amount) >= F.lit("9" * 18 + ".99").cast(CENTS)
+
+
+def grouped_amount(text: Column, number: Column) -> Column:
+    """A positive amount like 1,234.50. `number` is its exact value; where that is too long, the digits come from `text`, cut after two decimals."""
+    whole, cents = F.regexp_extract(text, "^[ +]*0*([0-9]+)", 1), F.regexp_extract(text, r"[.]([0-9]{1,2})", 1)
+    from_text = F.concat(F.regexp_replace(whole, "(?<=[0-9])(?=([0-9]{3})+$)", ","), F.lit("."), F.rpad(cents, 2, "0"))
+    return F.when(F.length(whole) > EXACT_NUMBER.precision - EXACT_NUMBER.scale, from_text).otherwise(F.format_number(number, 2))
+
+
 def parse_iso_date(c: str | Column) -> Column:
     """Exactly yyyy-MM-dd after trimming and a real calendar date, else null."""
     t = F.trim(col(c))

@@ -14,7 +14,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimflow.functions.parsing import blank_to_null, full_match, parse_exact_number, parse_lenient_date
+from claimflow.functions.parsing import blank_to_null, full_match, grouped_amount, parse_exact_number, parse_lenient_date
 from claimflow.functions.timefns import key_digits, ts_literal, utc_compact
 from claimflow.operators.clean import distinct_lines
 from claimflow.rules import (
@@ -88,7 +88,7 @@ def row_checks(lines: DataFrame, as_of: _dt.date = DEFAULT_AS_OF, rules: ClaimRu
     warnings = [
         F.when(
             given["amount"] & (number > F.lit(rules.high_amount_warning)),
-            F.concat(F.lit("High amount detected: $"), F.format_number(number, 2)),
+            F.concat(F.lit("High amount detected: $"), grouped_amount(F.col("amount"), number)),
         )
     ]
     status_ok = F.coalesce(F.col("status").isin(*VALID_STATUSES), F.lit(False))
