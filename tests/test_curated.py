@@ -18,6 +18,10 @@ def _rows(df) -> list[str]:
     return sorted(map(str, df.collect()))
 
 
+def _bucket_files(store: str) -> dict[str, list[str]]:
+    return {folder: sorted(glob.glob(f"{folder}/*.parquet")) for folder in glob.glob(f"{store}/claims/bucket=*")}
+
+
 def test_a_batch_leaves_other_buckets_as_they_are(spark):
     lines = raw_rows(
         spark,
@@ -26,9 +30,9 @@ def test_a_batch_leaves_other_buckets_as_they_are(spark):
     )
     files, store = _files(spark, "claims/a.csv", "claims/b.csv"), tempfile.mkdtemp(prefix="curated-")
     curated.apply_claim_files(spark, lines, files.where("object_key = 'claims/a.csv'"), store, buckets=8)
-    before = curated.CuratedTable(spark, store).folders
+    before = _bucket_files(store)
     result = curated.apply_claim_files(spark, lines, files, store)
-    after = curated.CuratedTable(spark, store).folders
+    after = _bucket_files(store)
     assert result.count() == 40 and result.where("loaded_from = 'claims/b.csv'").count() == 1
     assert len(before) == len(after) == 8 and sum(before[b] != after[b] for b in before) == 1
 
@@ -37,6 +41,7 @@ def test_withdrawal_leaves_the_table_as_if_the_files_had_never_come(spark, sf001
     rows, files = read_table(spark, sf001, "claim_rows"), read_table(spark, sf001, "claim_files")
     store, other = tempfile.mkdtemp(prefix="curated-"), tempfile.mkdtemp(prefix="curated-")
     before = curated.apply_claim_files(spark, rows, files, store)
+    before = spark.createDataFrame(before.collect(), before.schema)  # the table itself is about to change
     # Every third file, so that claims sent in several files are set back.
     gone = before.select(F.col("loaded_from").alias("source_file")).distinct().where("crc32(source_file) % 3 = 0").persist()
     changes = curated.withdraw_files(spark, rows, gone, store)
@@ -49,7 +54,7 @@ def test_withdrawal_leaves_the_table_as_if_the_files_had_never_come(spark, sf001
     quarantined = spark.read.parquet(*glob.glob(f"{store}/quarantine/*"))
     assert _rows(quarantined) == _rows(rows.join(gone, "source_file", "left_semi").select(*quarantined.columns))
     assert curated.withdraw_files(spark, rows, gone, store).isEmpty()
-    assert _rows(curated.CuratedTable(spark, store).read().select(after.columns)) == _rows(never)
+    assert _rows(curated.read_curated(spark, store).select(after.columns)) == _rows(never)
 
 
 def test_failed_files_are_withdrawn(spark, sf001):

@@ -28,15 +28,22 @@ def _files(spark, *keys):
     return spark.createDataFrame([(k, "landing", 5000, dt.datetime(2024, 1, 1 + i, tzinfo=UTC), ["claim_id"]) for i, k in enumerate(keys)], FILES)
 
 
-def test_upsert_that_breaks_off_before_its_commit_loses_nothing(spark, monkeypatch):
+@pytest.mark.parametrize("broken_step", ["coalesce", "finish_batches"])
+def test_upsert_that_breaks_off_loses_nothing(spark, monkeypatch, broken_step):
+    """Before its batch is planned, and between that and the replacement of partitions."""
     lines = raw_rows(spark, [{"source_file": f"claims/{k}.csv", "line_no": 1, "claim_id": f"CLM0000000{i}"} for i, k in enumerate("abc")])
     files = _files(spark, "claims/a.csv", "claims/b.csv", "claims/c.csv")
     store = tempfile.mkdtemp(prefix="curated-")
     curated.apply_claim_files(spark, lines, files.where("object_key = 'claims/a.csv'"), store)
     with monkeypatch.context() as broken:
-        broken.setattr(F, "current_timestamp", lambda: 1 / 0)  # the commit record is the only place that needs it
+        if broken_step == "coalesce":  # the list of planned files is the first that needs it
+            broken.setattr(type(files), "coalesce", lambda df, n: 1 / 0)
+        else:
+            calls, finish = [], curated.finish_batches
+            broken.setattr(curated, "finish_batches", lambda *args: calls.append(1) or (finish(*args) if len(calls) == 1 else 1 / 0))
         with pytest.raises(ZeroDivisionError):
             curated.apply_claim_files(spark, lines, files.where("object_key <= 'claims/b.csv'"), store)
+    assert curated.read_curated(spark, store).count() == 1
     curated.apply_claim_files(spark, lines, files.where("object_key = 'claims/c.csv'"), store)
     result = curated.apply_claim_files(spark, lines, files, store)
     assert sorted(row["claim_id"] for row in result.collect()) == ["CLM00000000", "CLM00000001", "CLM00000002"]
