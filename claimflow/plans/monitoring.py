@@ -30,6 +30,11 @@ def recent_errors(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFra
     return lg.recent_errors(_logs(spark, tables_dir), k)
 
 
+def run_attempt_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the job's log says about the time that each finished attempt of a run took."""
+    return ev.attempt_logs(ev.run_attempts(read_table(spark, tables_dir, "job_events")), _logs(spark, tables_dir))
+
+
 def report_duration_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lg.duration_stats(_logs(spark, tables_dir), 300)
 
@@ -344,3 +349,21 @@ ALARM_NOTIFICATIONS_SQL = (
 SELECT rule, period_start, old_state, new_state, new_state = 'ALARM' AS notify FROM t WHERE old_state <> new_state
 """
 )
+
+RUN_ATTEMPT_LOGS_SQL = r"""
+WITH ev AS (SELECT DISTINCT ON (event_id) * FROM job_events),
+attempt AS (
+  SELECT e.event_id, e.job_id, e.input_file, CASE e.event_type WHEN 'etl_job_completed' THEN 'SUCCEEDED' ELSE 'FAILED' END AS outcome,
+    (SELECT max(s.ts) FROM ev s WHERE s.event_type = 'job_status_update' AND s.status = 'STARTED' AND s.job_id = e.job_id AND s.input_file = e.input_file AND s.ts <= e.ts) AS started_at,
+    e.ts AS ended_at
+  FROM ev e WHERE e.event_type IN ('etl_job_completed', 'etl_job_failed')),
+line AS (
+  SELECT ts, CASE WHEN contains(message, 'ERROR')
+    THEN trim(regexp_replace(regexp_replace(split_part(message, chr(10), 1), '[0-9]+', '#', 'g'), '[ \t\r]+', ' ', 'g'), ' ') END AS kind
+  FROM (SELECT DISTINCT * FROM log_lines) WHERE log_group = '/claims/etl'),
+found AS (SELECT event_id, kind, count(*) AS n FROM attempt JOIN line ON ts BETWEEN started_at AND ended_at GROUP BY ALL)
+SELECT a.*, coalesce((SELECT sum(n) FROM found f WHERE f.event_id = a.event_id), 0)::BIGINT AS lines,
+  coalesce((SELECT sum(n) FROM found f WHERE f.event_id = a.event_id AND kind IS NOT NULL), 0)::BIGINT AS error_lines,
+  (SELECT kind FROM found f WHERE f.event_id = a.event_id AND kind IS NOT NULL ORDER BY n DESC, kind LIMIT 1) AS top_error
+FROM attempt a
+"""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from claimflow.operators import intake, validate
 from claimflow.operators.clean import only_columns
+from claimflow.operators.error_sets import error_sets
 from claimflow.rules import DEFAULT_AS_OF, DEFAULT_RUN_TS, RAW_COLUMNS
 from claimflow.sources.tables import read_table
 
@@ -36,6 +37,11 @@ def claim_row_issues(spark: SparkSession, tables_dir: str, as_of: _dt.date = DEF
     )
 
 
+def validation_error_sets(spark: SparkSession, tables_dir: str, min_share: float = 1 / 2000, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Kinds of validation errors that occur together on at least `min_share` of all lines."""
+    return error_sets(claim_row_issues(spark, tables_dir, as_of), min_share)
+
+
 def file_error_rates(spark: SparkSession, tables_dir: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
     return _results(spark, tables_dir, as_of).select(
         "source_file", "total_records", "valid_records", "error_records", "error_rate", "passed"
@@ -259,6 +265,25 @@ SELECT source_file, line_no, errors, warnings, len(errors) = 0 AS is_valid FROM
 
 CLAIM_ROW_ISSUES_SQL = _claim_row_issues_sql()
 
+VALIDATION_ERROR_SETS_SQL = (
+    "WITH RECURSIVE i AS ("
+    + CLAIM_ROW_ISSUES_SQL
+    + """), line AS (
+  SELECT source_file, list_sort(list_distinct(list_transform(errors, lambda e: CASE WHEN e LIKE 'Invalid%' THEN split_part(e, ':', 1) ELSE e END))) AS kinds FROM i
+), combination AS (SELECT kinds, source_file, count(*) AS n FROM line GROUP BY ALL),
+subset AS (
+  SELECT DISTINCT kinds, 0 AS done, []::VARCHAR[] AS chosen FROM combination
+  UNION ALL
+  SELECT kinds, done + 1, unnest([chosen, list_append(chosen, kinds[done + 1])]) FROM subset WHERE done < len(kinds)
+), shown AS (
+  SELECT chosen, sum(n) AS lines, count(DISTINCT source_file) AS files FROM subset JOIN combination USING (kinds)
+  WHERE done = len(kinds) AND len(chosen) > 0 GROUP BY chosen)
+SELECT chosen AS kinds, lines::BIGINT AS lines, files,
+  lines / ((SELECT count(*) FROM line) * (SELECT product(one.lines / (SELECT count(*) FROM line)) FROM shown one WHERE len(one.chosen) = 1 AND list_contains(s.chosen, one.chosen[1]))) AS lift
+FROM shown s WHERE len(chosen) > 1 AND lines >= (SELECT count(*) FROM line) / 2000.0
+"""
+)
+
 FILE_ERROR_RATES_SQL = (
     "WITH i AS ("
     + CLAIM_ROW_ISSUES_SQL
