@@ -5,11 +5,12 @@ check digit) and phone numbers with a country code are found by pattern, leftmos
 first and without overlap within a kind. These spans always count.
 
 **Learned.** People also write such data in ways that no strict format covers:
-"jo at example dot org", "call 555-0142-77". Generous generators propose spans,
+"jo at example dot org", "call 555-0142-77", a card number with dots, or an address
+of the newer internet protocol. Generous generators propose spans,
 which may overlap. Gradient-boosted trees judge each one by its format (digits,
 groups, separators, length) and by the words before it. A kind's threshold is the
-lowest one that reaches the wanted precision on labelled candidates the trees
-haven't seen. What passes is added where it doesn't overlap a better span.
+lowest one that reaches the wanted precision on labelled candidates with other
+words around them than those the trees have seen. What passes is added where it doesn't overlap a better span.
 
 The trees are trained on labelled phrases made from templates (`EXAMPLES`), or on
 phrases that the caller passes, and become one expression. All work on documents
@@ -37,27 +38,55 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 KINDS = ("email", "ip", "card", "phone")
 
 #: What the generators propose, by kind.
+DOT = r"\s?(?:\(dot\)|\[dot\]|\[\.\]|\bdot\b|\.)\s?"
 LOOSE = {
-    "email": r"(?i)\b[a-z0-9._%+-]{1,64}+\s?(?:\(at\)|\[at\]|\bat\b|@)\s?[a-z0-9-]{1,63}(?:\s?(?:\(dot\)|\[dot\]|\bdot\b|\.)\s?[a-z0-9-]{1,63}){1,4}",
+    "email": rf"(?i)\b[a-z0-9._%+-]{{1,64}}+\s?(?:\(at\)|\[at\]|\bat\b|@)\s?[a-z0-9-]{{1,63}}(?:{DOT}[a-z0-9-]{{1,63}}){{1,4}}",
+    "ip": rf"(?i)(?<![0-9a-z:.])(?:(?:[0-9a-f]{{1,4}}:){{7}}[0-9a-f]{{1,4}}|(?:[0-9a-f]{{1,4}}:){{1,6}}(?::[0-9a-f]{{1,4}}){{1,6}}|[0-9]{{1,3}}(?:{DOT}[0-9]{{1,3}}){{3}})(?![0-9a-z:])",
+    "card": r"(?<![0-9.-])[0-9]{4}(?:(?:[\x20./_-]{1,3}[0-9]{4}){2}[\x20./_-]{1,3}[0-9]{1,7}|[\x20./_-]{1,3}[0-9]{6}[\x20./_-]{1,3}[0-9]{5})(?![0-9])",
     "phone": r"(?<![0-9.+-])(?:[0-9]{7,15}|\(?[0-9]{1,5}(?:(?:\)[\x20./-]{0,2}|[\x20./-]{1,2}\(?)[0-9]{2,6}){1,4})(?![0-9])",
 }
 BEFORE = 24
-CONTEXT = r"(?i)\b(?:phone|tel|telephone|mobile|cell|fax|call|text|ring|whatsapp|e-?mail|mail|write|contact|reach)\b"
-OTHER_CONTEXT = r"(?i)\b(?:order|invoice|version|page|pages|isbn|no|part|ref|item|score|years?|from|between|meet|sits?|stays?|look)\b"
-
-#: Made-up phrases, by kind and whether they hold personal data. # is a random digit, @ a random letter.
-EXAMPLES = [
-    ("phone", 1, ["call ###-###-####", "phone: (###) ###-####", "tel ### ### ####", "my mobile is 0### ######", "text me at ###.###.####", "contact ###-####", "fax (0##) #### ####", "reach her on ## ## ## ## ##"]),
-    ("phone", 1, ["call 1-###-###-####", "phone 1 (###) ###-####", "contact (###)###-####", "tel ##########", "my mobile is 0##########", "text #######"]),
-    ("phone", 0, ["order ###-###-####", "between 19##-20##", "isbn 978-#-##-######-#", "invoice ####-##", "on 20##-##-##", "version ##.##.##", "pages ###-###", "a total of ## ### ###", "score ##-##", "part no ###-####", "the ### ### of", "figures ##.## ##.##"]),
-    ("phone", 0, ["order ##########", "invoice 1-###-###-####", "item (###)###-####", "a total of #######", "ref ############", "account ##########", "on #-##-20##", "about #.##", "score #-##", "call # ### times", "contact #.## percent"]),
-    ("email", 1, ["mail @@@@@ at @@@@@@ dot com", "write to @@@.@@@@(at)@@@@@.org", "e-mail @@@@@ [at] @@@@ [dot] net", "contact @@@@@## (at) @@@@@@ (dot) com", "reach me: @@@@ at @@@@@.com"]),
-    ("email", 0, ["we meet at @@@@@.", "look at @@@@@ dot @@@@", "sits at @@@@ . @@@@@@", "stays at @@@.@@@", "the @@@@ at @@@@@@. @@@@"]),
-]
-#: Made-up phrases the trees learn from, and the share of them kept for the thresholds.
-PHRASES, CALIBRATION = 4000, 0.3
-PRECISION = 0.98
-FEATURES = ("is_phone", "digits", "groups", "longest_group", "shortest_group", "letters", "separators", "words_at", "brackets", "last_group", "good_context", "other_context", "length")
+CONTEXT = r"(?i)\b(?:phones?|tel|telephone|mobile|cell|fax|call|text|ring|dial|number|whatsapp|e-?mail|mail|write|contact|reach|send|reply|forward|address|card|visa|paid|pay|server|host|login|ip)\b"
+OTHER_CONTEXT = r"(?i)\b(?:order|invoice|version|page|pages|isbn|no|part|ref|item|score|years?|from|between|meet|sits?|stays?|look|visit|site|web|online|account|case|ticket|serial|total|about|time|section)\b"
+#: Words before "at" that are nobody's mailbox.
+COMMON = r"(?i)^(?:us|me|him|her|them|it|you|we|is|are|was|be|not|and|or|look|meet|stay|stays|sits?|arrives?|works?|lives?|online|available)\b"
+
+#: Made-up phrases by kind: forms of personal data, words before them, forms that only look alike, and words before anything
+#: else. # is a random digit, @ a random letter, ~ a random hexadecimal digit, and % a digit that makes a card number valid
+#: (or, in what only looks like one, invalid).
+EXAMPLES = {
+    "phone": (
+        ["###-###-####", "(###) ###-####", "### ### ####", "0### ######", "###.###.####", "###-####", "(0##) #### ####", "## ## ## ## ##", "1-###-###-####", "1 (###) ###-####", "(###)###-####", "##########", "0##########", "#######"],
+        ["call ", "phone: ", "tel ", "my mobile is ", "text me at ", "contact ", "fax ", "reach her on ", "my number: ", "the number is ", "dial ", "ring us on ", "whatsapp ", "phone number ", "cell: ", "call me on ", "or by phone, "],
+        ["19##-20##", "978-#-##-######-#", "####-##", "20##-##-##", "##.##.##", "#-##-20##", "#.##", "## ###", "##-##", "####.####.####.####", "####/####/####/####", "#.## percent", "# ### times", "##.## ##.##"],
+        ["order ", "invoice ", "between ", "isbn ", "on ", "version ", "pages ", "a total of ", "score ", "part no ", "the ", "figures ", "item ", "ref ", "account ", "about ", "case ", "ticket ", "serial "],
+    ),
+    "email": (
+        ["@@@@@ at @@@@@@ dot com", "@@@.@@@@(at)@@@@@.org", "@@@@@ [at] @@@@ [dot] net", "@@@@@## (at) @@@@@@ (dot) com", "@@@@ at @@@@@.com", "@@@@@@@_@@ at @@@@@ dot co dot uk", "@@@@@@ AT @@@@@ DOT com"],
+        ["mail ", "write to ", "e-mail ", "contact ", "reach me: ", "send it to ", "reply to ", "forward it to ", "my address is ", "email: ", "just write ", "questions? mail ", "to ", "by ", ""],
+        ["us at @@@@@@ dot com", "us at @@@@@.com", "it at @@@@@@.com", "me at @@@@@. @@@@", "look at @@@@@ dot @@@@", "meet at @@@@@. @@@", "sits at @@@@ . @@@@@@", "stays at @@@.@@@", "is at @@@@@@. @@@@", "them at @@@@ dot org"],
+        ["we ", "visit ", "find ", "the site, ", "see ", "she ", "order ", "read more about ", "buy "],
+    ),
+    "card": (
+        ["####.####.####.###%", "####/####/####/###%", "#### - #### - #### - ###%", "####  ####  ####  ###%", "#### ###### ####%", "####.######.####%", "####_####_####_###%"],
+        ["card ", "visa ", "paid with ", "my card number is ", "charge it to ", "pay by card: ", "card no. "],
+        ["####.####.####.###%", "####/####/####/###%", "#### - #### - #### - ###%", "####_####_####_###%"],
+        ["part no ", "serial ", "ref ", "order ", "case ", "the "],
+    ),
+    "ip": (
+        ["20~~:~~~:~~~~:~~~~:~~~~:~~~~:~~~~:~~~~", "fe80::~~~~:~~~~:~~~~:~~~~", "2a0~:~~~~:~~~::~~", "1## dot 1## dot ## dot ##", "1##[.]##[.]##[.]1##", "10 . ## . ## . 1##"],
+        ["server ", "from host ", "login from ", "ip ", "ip address: ", "connected to "],
+        ["##::##", "#::#", "# . # . # . #", "#. #. #. #"],
+        ["section ", "time ", "score ", "version ", "items ", "std"],
+    ),
+}
+#: Made-up phrases the trees learn from, and the share of word groups kept for the thresholds with all their phrases.
+PHRASES, CALIBRATION = 8000, 0.3
+PRECISION = 0.97
+FEATURES = (
+    "is_phone", "is_card", "is_ip", "digits", "groups", "longest_group", "shortest_group", "letters", "separators", "words_at", "brackets", "last_group",
+    "common_word", "valid_card", "good_context", "other_context", "length",
+)
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -101,8 +130,11 @@ def features(kind: Column, found: Column, before: Column) -> dict[str, Column]:
     groups = F.filter(F.split(found, "[^0-9]+"), lambda g: g != "")
     sizes = F.transform(groups, lambda g: F.length(g))
     count = lambda pattern: F.size(F.split(found, pattern, -1)) - 1
+    digits = _digits(found)
     values = (
         kind == "phone",
+        kind == "card",
+        kind == "ip",
         F.length(_digits(found)),
         F.size(groups),
         F.coalesce(F.array_max(sizes), F.lit(0)),
@@ -112,6 +144,8 @@ def features(kind: Column, found: Column, before: Column) -> dict[str, Column]:
         count(r"(?i)\b(?:at|dot)\b"),
         count(r"[(\[]"),
         F.coalesce(F.get(sizes, F.size(sizes) - 1), F.lit(0)),
+        found.rlike(COMMON),
+        F.length(digits).between(12, 19) & F.call_function("luhn_check", digits),
         before.rlike(CONTEXT),
         before.rlike(OTHER_CONTEXT),
         F.length(found),
@@ -120,17 +154,28 @@ def features(kind: Column, found: Column, before: Column) -> dict[str, Column]:
 
 
 def example_phrases(spark: SparkSession, phrases: int = PHRASES) -> DataFrame:
-    """Made-up labelled phrases (``kind, phrase, label``)."""
-    known = [(kind, label, one) for kind, label, ones in EXAMPLES for one in ones]
-    pick = F.element_at(F.array(*(F.struct(F.lit(k).alias("kind"), F.lit(float(l)).alias("label"), F.lit(p).alias("phrase")) for k, l, p in known)), (F.col("id") % len(known) + 1).cast("int"))
-
-    def draw(sign: Column, i: Column) -> Column:
+    """Made-up labelled phrases (``kind, phrase, label``), with the words before the data as ``template``."""
+    draw = lambda seed: hash_share(seed, F.col("id"))
+    one_of = lambda choices, seed: F.get(choices, F.floor(draw(seed) * F.size(choices)).cast("int"))
+    texts = lambda some: F.array(*map(F.lit, some))
+    known = [F.struct(F.lit(kind).alias("kind"), *(texts(some).alias(name) for name, some in zip(("forms", "leads", "others", "other_leads"), lists))) for kind, lists in EXAMPLES.items()]
+    label = draw(10) < 0.5
+    lead = F.when(label | (draw(11) < 0.3), one_of(F.col("one.leads"), 12)).otherwise(one_of(F.col("one.other_leads"), 13))
+    # What isn't personal data has the form of something else, or other words before it.
+    own_form = label | (F.exists("one.other_leads", lambda other: other == F.col("lead")) & (F.col("one.kind") == "phone") & (draw(14) < 0.5))
+    form = F.when(own_form, one_of(F.col("one.forms"), 15)).otherwise(one_of(F.col("one.others"), 16))
+    made = spark.range(phrases).select("id", F.get(F.array(*known), (F.col("id") % len(known)).cast("int")).alias("one")).withColumn("lead", lead).withColumn("form", form)
+
+    def sign(one: Column, i: Column) -> Column:
         drawn = hash_share(5, F.col("id"), i)
-        letter = F.substring(F.lit("abcdefghijklmnopqrstuvwxyz"), (drawn * 26).cast("int") + 1, F.lit(1))
-        return F.when(sign == "#", (drawn * 10).cast("int").cast("string")).when(sign == "@", letter).otherwise(sign)
+        letter = lambda letters: F.substring(F.lit(letters), (drawn * len(letters)).cast("int") + 1, F.lit(1))
+        return F.when(one == "#", letter("0123456789")).when(one == "@", letter("abcdefghijklmnopqrstuvwxyz")).when(one == "~", letter("0123456789abcdef")).otherwise(one)
 
-    made = spark.range(phrases).select("id", pick.alias("one"))
-    return made.select("one.kind", F.array_join(F.transform(F.split("one.phrase", ""), draw), "").alias("phrase"), "one.label")
+    drawn = made.select("one.kind", label.cast("double").alias("label"), "lead", F.array_join(F.transform(F.split("form", ""), sign), "").alias("data"))
+    valid = F.filter(F.sequence(F.lit(0), F.lit(9)), lambda digit: F.call_function("luhn_check", F.concat(_digits(F.col("data")), digit.cast("string"))))
+    check = F.pmod(F.get(valid, F.lit(0)) + F.when(F.col("label") == 1, 0).otherwise(3), F.lit(10)).cast("string")
+    data = F.when(F.col("kind") == "card", F.replace(F.col("data"), F.lit("%"), check)).otherwise(F.col("data"))
+    return drawn.select("kind", F.concat("lead", data).alias("phrase"), "label", F.col("lead").alias("template"))
 
 
 class Judge:
@@ -141,15 +186,19 @@ class Judge:
 
     @classmethod
     def learn(cls, phrases: DataFrame, precision: float = PRECISION) -> Judge:
-        """Learn from labelled phrases (``kind, phrase, label``), a bounded table."""
+        """Learn from labelled phrases (``kind, phrase, label``), a bounded table.
+
+        Phrases with the same ``template`` serve either the trees or the thresholds.
+        """
+        template = "template" if "template" in phrases.columns else "phrase"
         spans = reduce(lambda a, b: a.when(F.col("kind") == b, matches(F.col("phrase"), LOOSE[b])), LOOSE, F)
-        proposed = phrases.select("kind", "label", "phrase", F.explode(spans).alias("span"))
+        proposed = phrases.select("kind", "label", "phrase", F.col(template).alias("template"), F.explode(spans).alias("span"))
         seen = proposed.select(
-            "kind", "label", hash_share(6, "phrase").alias("share"),
+            "kind", "label", hash_share(6, "template").alias("share"),
             *(c.alias(name) for name, c in features(F.col("kind"), F.col("span.found"), F.left("phrase", F.col("span.start"))).items()),
         )
         rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(seen).coalesce(1).cache()
-        model = GBTClassifier(maxIter=12, maxDepth=3, stepSize=0.3, seed=1).fit(rows.where(F.col("share") >= CALIBRATION))
+        model = GBTClassifier(maxIter=16, maxDepth=4, stepSize=0.3, seed=1).fit(rows.where(F.col("share") >= CALIBRATION))
         unseen = model.transform(rows.where(F.col("share") < CALIBRATION))
         scored = unseen.select("kind", "label", vector_to_array("probability")[1].alias("score")).collect()
         rows.unpersist()

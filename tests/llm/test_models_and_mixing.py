@@ -165,6 +165,31 @@ def test_learned_spans(spark, judge):
         assert found == ([wanted] if wanted else []), text
 
 
+def test_learned_spans_of_other_phrases(spark, judge):
+    """Made-up sentences unlike those that the trees and their thresholds were fitted on."""
+    personal = {
+        "please drop a line to kim.lee (at) example (dot) org": "kim.lee (at) example (dot) org",
+        "for help phone 0800 555 0199 at any time": "0800 555 0199",
+        "charged to visa 4111.1111.1111.1111 yesterday": "4111.1111.1111.1111",
+        "the host 2001:db8:85a3:0:0:8a2e:370:7334 replied": "2001:db8:85a3:0:0:8a2e:370:7334",
+        "a failed login from 192 dot 168 dot 10 dot 44 again": "192 dot 168 dot 10 dot 44",
+        "bo [at] example [dot] net is where to write": "bo [at] example [dot] net",
+        "our fax: (020) 7946 0123": "(020) 7946 0123",
+        "ring 555 0147 after six": "555 0147",
+        "send it to anna at example dot com": "anna at example dot com",
+        "my number: 5550142": "5550142",
+    }
+    others = [
+        "visit us at example dot com", "the meeting is at nine. Bring paper", "the ratio was 12::30 in section 4", "a budget of 12 500 000 was set",
+        "on 12-05-2023 it rained", "the tracking id 8812345 was lost", "look at this. Great", "part no 4111.1111.1111.1112 is sold out", "see pages 120-135",
+        "she works at home. Often",
+    ]
+    docs = spark.createDataFrame([(text,) for text in [*personal, *others]], "text string")
+    found = {(row["text"], row["text"][span["start"] : span["end"]]) for row in pii.with_personal_data(docs, judge).collect() for span in row["spans"]}
+    right = found & set(personal.items())
+    assert len(right) >= 0.9 * len(personal) and len(right) >= 0.9 * len(found), found ^ set(personal.items())
+
+
 def test_cumulative_poisson(spark):
     for rate in (0.01, 1.0, 7.5, 900.0):
         sums = spark.range(1).select(mixing.cumulative_poisson(F.lit(rate))).first()[0]
