@@ -2,7 +2,7 @@
 
 Claims equal in all of `FIELDS` are one class, so copies don't multiply. Two classes are
 compared when they agree in at least four of the six fields: each claim goes to one
-block for every choice of four, and a pair counts in the first block that it shares.
+block for every choice of four, so such a pair shares at least one.
 How much each field tells is learned from the data: chance agreement from random
 pairs, agreement of resubmissions by expectation maximisation over how often each
 pattern of agreement occurs.
@@ -46,19 +46,19 @@ def pattern() -> Column:
 
 
 def candidate_pairs(classes: DataFrame) -> DataFrame:
-    """``a, b, pattern``: pairs of classes that agree in `AGREE` fields, the smaller id first, each pair once."""
-    choices = list(combinations(FIELDS, AGREE))
+    """``a, b, pattern``: pairs of classes that agree in `AGREE` fields, the smaller id first, each pair once.
+
+    Blocks hold ids alone; the fields are fetched for the few pairs that share a block.
+    """
+    choices = combinations(FIELDS, AGREE)
     keys = F.array(*(F.xxhash64(F.lit(i), *(F.coalesce(F.col(name).cast("string"), F.lit("-")) for name in some)) for i, some in enumerate(choices)))
-    placed = classes.select(F.struct("claim_id", *FIELDS).alias("claim"), F.posexplode(keys).alias("choice", "key"))
-    a, b = (placed.select("choice", "key", F.col("claim").alias(side)) for side in "ab")
-    pairs = a.join(b, ["choice", "key"]).where("a.claim_id < b.claim_id").withColumn("pattern", pattern())
-    first = {}  # the first choice of fields within each set of fields that agree
-    for agree in product((True, False), repeat=len(FIELDS)):
-        within = [i for i, some in enumerate(choices) if all(agree[FIELDS.index(name)] for name in some)]
-        first |= {"".join(str(EQUAL) if same else str(DIFFERENT) for same in agree): within[0]} if within else {}
-    agreeing = F.translate("pattern", f"{CLOSE}{MISSING}", f"{DIFFERENT}" * 2)
-    first = F.create_map(*(F.lit(x) for item in first.items() for x in item))[agreeing]
-    return pairs.where(F.col("choice") == first).select(F.col("a.claim_id").alias("a"), F.col("b.claim_id").alias("b"), "pattern")
+    placed = classes.select("claim_id", F.explode(keys).alias("key"))
+    a, b = (placed.withColumnRenamed("claim_id", side) for side in "ab")
+    pairs = a.join(b, "key").where("a < b").select("a", "b").distinct()
+    for side in "ab":
+        pairs = pairs.withColumnRenamed(side, f"{side}_id").join(classes.select(F.col("claim_id").alias(f"{side}_id"), F.struct(*FIELDS).alias(side)), f"{side}_id")
+    equal = F.length("pattern") - F.length(F.replace("pattern", F.lit(str(EQUAL)), F.lit("")))
+    return pairs.select(F.col("a_id").alias("a"), F.col("b_id").alias("b"), pattern().alias("pattern")).where(equal >= AGREE)
 
 
 def chance_levels(classes: DataFrame) -> np.ndarray:
@@ -109,8 +109,8 @@ def linked_claims(claims: DataFrame, least: float = 0.5) -> DataFrame:
     the smallest id, and that one to others. Null equals null.
     """
     classes = claims.groupBy(*FIELDS).agg(F.min("claim_id").alias("claim_id"), F.count(F.lit(1)).alias("members")).persist()
+    pairs = candidate_pairs(classes).persist()
     try:
-        pairs = candidate_pairs(classes).persist()
         counts = {row["pattern"]: row["count"] for row in pairs.groupBy("pattern").count().collect()}
         found = match_probabilities(counts, chance_levels(classes)) if counts else {}
         likely = claims.sparkSession.createDataFrame([(one, p) for one, p in found.items() if p >= least], "pattern string, match_probability double")
