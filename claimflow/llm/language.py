@@ -142,7 +142,8 @@ def predict_language(text: Column, network: ByteNetwork | None) -> Column:
                     names[i], scores[i] = network.labels[sums.argmax()], float(sums.max() / sums.sum())
             yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["lang_pred", "score"])
 
-    return predict(text)
+    # Spark would run a deterministic function again for each filter on its result.
+    return predict.asNondeterministic()(text)
 
 
 def weighed(network: ByteNetwork, texts: Iterator[tuple[int, str]]) -> Iterator[tuple[int, np.ndarray]]:
