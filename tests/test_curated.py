@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import glob
+import re
 import tempfile
 
 from pyspark.sql import functions as F
@@ -37,6 +38,34 @@ def test_a_batch_leaves_other_buckets_as_they_are(spark):
     assert len(before) == len(after) == 8 and sum(before[b] != after[b] for b in before) == 1
 
 
+def _shuffles(frame, capsys) -> int:
+    """Exchanges that deal claims out."""
+    capsys.readouterr()
+    frame.explain()
+    return len(re.findall(r"Exchange (?:hash|rebalance)partitioning\((?:bucket|claim_id)", capsys.readouterr().out))
+
+
+def test_a_batch_is_shuffled_once(spark, capsys, monkeypatch):
+    lines = raw_rows(spark, [{"source_file": f"claims/{f}.csv", "line_no": n, "claim_id": f"CLM{n:08}"} for f in "ab" for n in range(9)])
+    files, store, merged = _files(spark, "claims/a.csv", "claims/b.csv"), tempfile.mkdtemp(prefix="curated-"), []
+    replace = curated.replace_claims
+    monkeypatch.setattr(curated, "replace_claims", lambda claims, *args: merged.append(_shuffles(claims, capsys)) or replace(claims, *args))
+    curated.apply_claim_files(spark, lines, files.where("object_key = 'claims/a.csv'"), store)
+    assert curated.apply_claim_files(spark, lines, files, store).count() == 9
+    assert merged == [1, 1]
+
+
+def test_withdrawal_shuffles_only_restored_claims(spark, capsys, monkeypatch):
+    lines = raw_rows(spark, [{"source_file": f"claims/{f}.csv", "line_no": n, "claim_id": f"CLM{n + (f == 'b'):08}"} for f in "ab" for n in range(9)])
+    files, store, kept = _files(spark, "claims/a.csv", "claims/b.csv"), tempfile.mkdtemp(prefix="curated-"), []
+    curated.apply_claim_files(spark, lines, files, store)
+    replace = curated.replace_claims
+    monkeypatch.setattr(curated, "replace_claims", lambda claims, *args: kept.append(_shuffles(claims, capsys)) or replace(claims, *args))
+    changes = curated.withdraw_files(spark, lines, spark.createDataFrame([("claims/b.csv",)], "source_file string"), store)
+    assert {row["change"]: row["count"] for row in changes.groupBy("change").count().collect()} == {"restored": 8, "removed": 1}
+    assert kept == [1] and curated.read_curated(spark, store).count() == 9
+
+
 def test_withdrawal_leaves_the_table_as_if_the_files_had_never_come(spark, sf001):
     rows, files = read_table(spark, sf001, "claim_rows"), read_table(spark, sf001, "claim_files")
     store, other = tempfile.mkdtemp(prefix="curated-"), tempfile.mkdtemp(prefix="curated-")
