@@ -1,8 +1,8 @@
 """Claims that were submitted again under another claim id.
 
 Claims equal in all of `FIELDS` are one class, so copies don't multiply. Two classes are
-compared when they agree in at least four of the six fields: each claim goes to one
-block for every choice of four, so such a pair shares at least one.
+compared when they agree in at least four of the six fields. Every choice of four holds
+one of the sets in `BLOCKS`, so such a pair shares at least one block.
 How much each field tells is learned from the data: chance agreement from random
 pairs, agreement of resubmissions by expectation maximisation over how often each
 pattern of agreement occurs.
@@ -10,7 +10,7 @@ pattern of agreement occurs.
 
 from __future__ import annotations
 
-from itertools import combinations, product
+from itertools import product
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -21,6 +21,15 @@ from claimflow.session import stored
 FIELDS = ("patient_id", "provider_id", "service_date", "amount", "diagnosis_code", "procedure_code")
 #: Fields in which two claims must agree to be compared.
 AGREE = 4
+#: Sets of fields that claims in one block have in common. Few are needed, as two or three telling fields stand for several choices of four.
+BLOCKS = (
+    ("patient_id", "amount"),
+    ("patient_id", "service_date"),
+    ("patient_id", "provider_id", "diagnosis_code", "procedure_code"),
+    ("provider_id", "service_date", "amount"),
+    ("amount", "diagnosis_code", "procedure_code"),
+    ("provider_id", "service_date", "diagnosis_code", "procedure_code"),
+)
 #: How two values compare.
 EQUAL, CLOSE, MISSING, DIFFERENT = range(4)
 #: Random pairs that show how often values agree by chance.
@@ -48,17 +57,18 @@ def pattern() -> Column:
 def candidate_pairs(classes: DataFrame) -> DataFrame:
     """``a, b, pattern``: pairs of classes that agree in `AGREE` fields, the smaller id first, each pair once.
 
-    Blocks hold ids alone; the fields are fetched for the few pairs that share a block.
+    `classes` has a number ``id`` for each class. Blocks hold numbers alone; the fields
+    are fetched for the few pairs that share a block.
     """
-    choices = combinations(FIELDS, AGREE)
-    keys = F.array(*(F.xxhash64(F.lit(i), *(F.coalesce(F.col(name).cast("string"), F.lit("-")) for name in some)) for i, some in enumerate(choices)))
-    placed = classes.select("claim_id", F.explode(keys).alias("key"))
-    a, b = (placed.withColumnRenamed("claim_id", side) for side in "ab")
-    pairs = a.join(b, "key").where("a < b").select("a", "b").distinct()
+    keys = F.array(*(F.xxhash64(F.lit(i), *(F.coalesce(F.col(name).cast("string"), F.lit("-")) for name in some)) for i, some in enumerate(BLOCKS)))
+    placed = classes.select("id", F.explode(keys).alias("key"))
+    a, b = (placed.withColumnRenamed("id", f"{side}_id") for side in "ab")
+    pairs = a.join(b, "key").where("a_id < b_id").select("a_id", "b_id").distinct()
     for side in "ab":
-        pairs = pairs.withColumnRenamed(side, f"{side}_id").join(classes.select(F.col("claim_id").alias(f"{side}_id"), F.struct(*FIELDS).alias(side)), f"{side}_id")
+        pairs = pairs.join(classes.select(F.col("id").alias(f"{side}_id"), F.struct("claim_id", *FIELDS).alias(side)), f"{side}_id")
     equal = F.length("pattern") - F.length(F.replace("pattern", F.lit(str(EQUAL)), F.lit("")))
-    return pairs.select(F.col("a_id").alias("a"), F.col("b_id").alias("b"), pattern().alias("pattern")).where(equal >= AGREE)
+    first, second = F.least("a.claim_id", "b.claim_id"), F.greatest("a.claim_id", "b.claim_id")
+    return pairs.select(first.alias("a"), second.alias("b"), pattern().alias("pattern")).where(equal >= AGREE)
 
 
 def chance_levels(classes: DataFrame) -> np.ndarray:
@@ -108,7 +118,9 @@ def linked_claims(claims: DataFrame, least: float = 0.5) -> DataFrame:
     `claims` has one row per claim id. Of claims equal in all fields, each is linked to
     the smallest id, and that one to others. Null equals null.
     """
-    classes = claims.groupBy(*FIELDS).agg(F.min("claim_id").alias("claim_id"), F.count(F.lit(1)).alias("members")).persist()
+    claims = stored(claims.select("claim_id", *FIELDS), "claims-to-link")
+    classes = claims.groupBy(*FIELDS).agg(F.min("claim_id").alias("claim_id"), F.count(F.lit(1)).alias("members"))
+    classes = stored(classes.withColumn("id", F.monotonically_increasing_id()), "claim-classes")
     pairs = candidate_pairs(classes).persist()
     try:
         counts = {row["pattern"]: row["count"] for row in pairs.groupBy("pattern").count().collect()}
@@ -120,5 +132,4 @@ def linked_claims(claims: DataFrame, least: float = 0.5) -> DataFrame:
         links = near.unionByName(copies.select(F.col("first").alias("claim_id"), "linked_claim_id", F.lit(1.0).alias("match_probability")))
         return stored(links, "linked-claims")
     finally:
-        classes.unpersist()
         pairs.unpersist()
