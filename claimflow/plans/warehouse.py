@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimflow.functions.categories import diagnosis_category
@@ -40,32 +41,63 @@ def read_facts(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(FACTS).parquet(f"{root}/{last['folder']}") if last else spark.createDataFrame([], FACTS)
 
 
+def value_key(column: str, attempt: int = 0) -> Column:
+    """The key that a value gets, if no other value has it; further attempts give other keys."""
+    return F.xxhash64(column, *[F.lit(attempt)] * (attempt > 0))
+
+
 def add_values(claims: DataFrame, root: str, name: str) -> DataFrame:
     """Give each value of `claims` that the dimension lacks a key; returns the dimension.
 
-    Null and '' are values of their own. New keys are above all earlier ones, with gaps.
+    Null and '' are values of their own. A key is the hash of its value. Of values with
+    the same hash one gets it, and the others try again with another hash.
     """
-    column = DIMENSIONS[name]
-    known = read_dimension(claims.sparkSession, root, name)
-    top = known.agg(F.max(f"{name}_key")).first()[0] or 0
-    values = claims.select(column).distinct()
-    new = values.join(known.select(F.col(column).alias("_known"), F.lit(True).alias("_found")), values[column].eqNullSafe(F.col("_known")), "left")
-    new = new.where("_found IS NULL").select((F.monotonically_increasing_id() + F.lit(top + 1)).alias(f"{name}_key"), column)
-    if name == "diagnosis":
-        new = new.withColumn("diagnosis_category", diagnosis_category(F.col(column)))
-    new.write.mode("append").parquet(f"{root}/dim_{name}")
-    return read_dimension(claims.sparkSession, root, name)
+    spark, column, key = claims.sparkSession, DIMENSIONS[name], f"{name}_key"
+
+    def unknown(values: DataFrame, known: DataFrame) -> DataFrame:
+        return values.join(known.select(F.col(column).alias("_known")), values[column].eqNullSafe(F.col("_known")), "left_anti")
+
+    known = read_dimension(spark, root, name)
+    before = known.count()
+    new = unknown(claims.select(column).distinct(), known).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        wanted, attempt = before + new.count(), 0
+        while known.count() < wanted:
+            keyed = (unknown(new, known) if attempt else new).withColumn(key, value_key(column, attempt))
+            free = keyed.dropDuplicates([key]).join(known.select(key), key, "left_anti").select(key, column)
+            if name == "diagnosis":
+                free = free.withColumn("diagnosis_category", diagnosis_category(F.col(column)))
+            free.write.mode("append").parquet(f"{root}/dim_{name}")
+            known, attempt = read_dimension(spark, root, name), attempt + 1
+        return known
+    finally:
+        new.unpersist()
+
+
+def facts_of(claims: DataFrame, root: str) -> DataFrame:
+    """The facts of `claims`, whose values are all in the dimensions afterwards.
+
+    Keys are computed, so the claims aren't shuffled. Only keys that aren't the hash of
+    their value are looked up: those of values that shared a hash, and the counted ones
+    of older warehouses.
+    """
+    facts = claims
+    for name, column in DIMENSIONS.items():
+        key, computed = f"{name}_key", value_key(column)
+        others = add_values(claims, root, name).where(F.col(key) != computed).select(F.col(column).alias("_value"), F.col(key).alias("_key"))
+        if others.isEmpty():
+            facts = facts.withColumn(key, computed)
+        else:
+            facts = join_checked(facts, others, claims[column].eqNullSafe(others["_value"]), "left")
+            facts = facts.withColumn(key, F.coalesce("_key", computed)).drop("_value", "_key")
+    date_key = F.date_format("service_date", "yyyyMMdd").cast("int").alias("date_key")
+    return facts.select("claim_id", *[f"{name}_key" for name in DIMENSIONS], date_key, "amount", "status")
 
 
 def load_warehouse(claims: DataFrame, root: str) -> DataFrame:
     """Load the curated `claims` (one row per claim id) into the tables under `root`; returns the facts."""
-    spark, facts = claims.sparkSession, claims
-    for name, column in DIMENSIONS.items():
-        keys = add_values(claims, root, name).select(F.col(column).alias("_value"), f"{name}_key")
-        facts = join_checked(facts, keys, claims[column].eqNullSafe(keys["_value"]), "inner").drop("_value")
-    folder = f"fact_claims/{uuid.uuid4().hex}"
-    date_key = F.date_format("service_date", "yyyyMMdd").cast("int").alias("date_key")
-    facts.select("claim_id", *[f"{name}_key" for name in DIMENSIONS], date_key, "amount", "status").write.parquet(f"{root}/{folder}")
+    spark, folder = claims.sparkSession, f"fact_claims/{uuid.uuid4().hex}"
+    facts_of(claims, root).write.parquet(f"{root}/{folder}")
     sinks.append_json(spark.range(1).select(F.lit(folder).alias("folder"), F.current_timestamp().alias("loaded_at")), f"{root}/loads")
     return read_facts(spark, root)
 

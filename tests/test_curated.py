@@ -8,8 +8,10 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from claimflow.operators.clean import clean_lines
 from claimflow.plans import curated, jobs, validation, warehouse
 from claimflow.plans.monitoring import validation_vs_load_outcomes
+from claimflow.session import setting
 from claimflow.sources.tables import read_table
 from tests.test_claim_rules import raw_rows
 from tests.test_recovery import _files
@@ -112,6 +114,21 @@ def test_warehouse_keeps_keys_between_loads(spark):
         assert _rows(found) == _rows(claims.select("claim_id", column))
 
 
+def test_facts_are_not_shuffled_for_large_dimensions(spark, capsys):
+    claims = clean_lines(raw_rows(spark, [{"source_file": "claims/a.csv", "line_no": n, "claim_id": f"CLM{n:08}", "patient_id": f"PAT{n:07}"} for n in range(20)]))
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):  # as if no dimension could be broadcast
+        facts = warehouse.facts_of(claims, tempfile.mkdtemp(prefix="warehouse-"))
+        capsys.readouterr()
+        facts.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert facts.select("patient_key").distinct().count() == 20
+
+
+def test_values_with_the_same_hash_get_keys_of_their_own(spark, monkeypatch):
+    monkeypatch.setattr(warehouse, "value_key", lambda column, attempt=0: F.length(F.coalesce(column, F.lit(""))) % 2 + F.lit(attempt).cast("bigint"))
+    test_warehouse_keeps_keys_between_loads(spark)
+
+
 def test_each_validation_request_gets_one_answer(spark, sf001):
     out = tempfile.mkdtemp(prefix="requests-")
     requests, rows, files = (read_table(spark, sf001, name) for name in ("validation_requests", "claim_rows", "claim_files"))
