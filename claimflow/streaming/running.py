@@ -27,7 +27,11 @@ ROLLUPS = {
 
 
 def _replace(df: DataFrame, path: str, partitions: list[str]) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(path)
+    """Replace the partitions that `df` has rows of.
+
+    Rows are first dealt by month. Claims of a batch go back many months, and each task
+    would otherwise write a file for each of them."""
+    df.hint("rebalance", *PARTITIONS[:2]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(path)
 
 
 def update_rollup(claims: DataFrame, batch_id: int, store: str, name: str) -> None:
